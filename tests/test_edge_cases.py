@@ -126,6 +126,19 @@ def test_cleaned_csv_round_trip_drops_repeated_headers(spark):
     assert back == [(41, 7, 4.0), (52, 9, 2.0)]
 
 
+def test_new_user_ratings_read_headerless_rows(spark):
+    folder = tempfile.mkdtemp(prefix="cinerank-new-")
+    with open(os.path.join(folder, "new.txt"), "w") as f:
+        f.write("0,7,5\n0,9,2\n")
+    got = sorted(tuple(r) for r in csv_io.read_user_ratings(spark, folder).collect())
+    assert got == [(0, 7, 5), (0, 9, 2)]
+
+
+def test_preview_takes_the_first_rows_in_the_given_order(spark):
+    df = spark.createDataFrame([(3,), (1,), (2,)], "x int")
+    assert [r.x for r in stats.preview(df, 2, ["x"]).collect()] == [1, 2]
+
+
 def test_header_rows_are_all_dropped(spark):
     df = spark.createDataFrame([("h",), ("1",), ("h",), ("2",)], "value string")
     assert csv_io.drop_header_rows(df, "h").count() == 2
@@ -176,14 +189,18 @@ def test_blocked_top_k_matches_brute_force(spark):
     users = spark.createDataFrame([(u, uf[u], rated[u] or None) for u in range(n_u)],
                                   "user_id long, features array<double>, rated array<long>")
     items = spark.createDataFrame([(i, vf[i]) for i in range(n_i)], "item_id long, features array<double>")
-    got = rec.blocked_top_k(users, items, k, n_u, n_i, users_per_block=4, items_per_block=6)
-    got = sorted((r.user_id, r.position, r.item_id) for r in got.collect())
+    blocked = rec.blocked_top_k(users, items, k, n_u, n_i, users_per_block=4, items_per_block=6)
+    shipped = rec.broadcast_top_k(users, items, k)
+    assert rec.broadcast_top_k(users, items, k, max_items=n_i - 1) is None
+    got = sorted((r.user_id, r.position, r.item_id) for r in blocked.collect())
+    got_shipped = sorted((r.user_id, r.position, r.item_id) for r in shipped.collect())
     want = []
     for u in range(n_u):
         scores = [(-float(np.dot(uf[u], vf[i])), i) for i in range(n_i) if i not in rated[u]]
         for pos, (_, i) in enumerate(sorted(scores)[:k], start=1):
             want.append((u, pos, i))
     assert got == sorted(want)
+    assert got_shipped == sorted(want)
 
 
 def model_of(spark, users, items):

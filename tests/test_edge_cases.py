@@ -42,6 +42,7 @@ def test_block_spanning_many_chunks_keeps_its_item(spark):
 
 
 def test_crlf_blank_lines_and_empty_blocks_parse_like_clean_text(spark):
+    # Made-up delivery lines; the second list is deliberately damaged.
     clean = ["7:", "41,4,2004-02-29", "52,1,2003-07-01", "8:", "9:", "63,5,2005-01-15"]
     dirty = ["7:\r", "41,4,2004-02-29\r", "   \r", "52 , 1 , 2003-07-01\r", "\r", "8: \r",
              "9:\r", "63,5,2005-01-15"]
@@ -52,6 +53,7 @@ def test_crlf_blank_lines_and_empty_blocks_parse_like_clean_text(spark):
 
 
 def test_malformed_lines_and_rows_before_the_first_header_are_quarantined(spark):
+    # Made-up, deliberately malformed delivery lines.
     files = {"combined_data_2.txt": ["41,4,2004-02-29", "x:", "7:", "41", "42,6,2005-01-01",
                                      "43,3,2005-02-30", "u44,3,2005-01-01", "45,3,2005-01-01"]}
     parsed = blocks.parse_rating_blocks(lines_df(spark, files))

@@ -10,8 +10,8 @@ is at least 0.8.
    registers meet in a bucket.
 3. In a bucket, texts are compared with a few hubs, not all with all.  Links join
    texts into classes; only buckets that still hold several classes go on, with
-   eight times the hubs, until every pair of texts in different classes has been
-   compared or ruled out by an exact bound.  A huge group of near copies thus
+   sixteen times the hubs, until every pair of texts in different classes has been
+   compared or ruled out by a bitmap of each text.  A huge group of near copies thus
    costs a few comparisons a text.
 
 Comparisons are exact: both multisets are intersected.
@@ -32,6 +32,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 4
 REGISTERS = BANDS * BAND_ROWS
+BIT_WORDS = 16
+ROUNDING = 1e-6
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -144,20 +146,34 @@ def signatures(documents: DataFrame) -> DataFrame:
 
 
 def shingle_units(documents: DataFrame) -> DataFrame:
-    """``text_key, units``: a multiset of shingles as a set, the i-th copy of a shingle being its own unit."""
+    """``text_key, size, units, bits0, bits1, ...`` of every text.
+
+    ``units`` is the multiset of shingles as a set, the i-th copy of a shingle
+    being its own unit; ``size`` counts them, and the bits are the parities of
+    units that hash to each place of a bitmap.
+    """
+    places = 64 * BIT_WORDS
+    names = [f"bits{i}" for i in range(BIT_WORDS)]
+
     def split(batches):
         for block in text_blocks(batches):
+            n = block.num_rows
             rows, elements, counts, key = shingles(block.column("text"))
             source = np.repeat(np.arange(len(rows)), counts)
             copy = np.arange(len(source)) - np.repeat(np.cumsum(counts) - counts, counts)
             units = mix(elements[source] + copy.astype(np.uint64) * _STEP)
-            ends = np.append(0, np.cumsum(np.bincount(rows[source], minlength=block.num_rows)))
+            size = np.bincount(rows[source], minlength=n)
+            place = rows[source] * places + (units % np.uint64(places)).astype(np.int64)
+            odd = (np.bincount(place, minlength=n * places) & 1).astype(np.uint8).reshape(n, places)
+            bits = np.packbits(odd, axis=1).view(np.int64)
+            ends = np.append(0, np.cumsum(size)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [long_array(key.view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), long_array(units.view(np.int64)))],
-                ["text_key", "units"])
+                [long_array(key.view(np.int64)), long_array(size),
+                 pa.ListArray.from_arrays(pa.array(ends), long_array(units.view(np.int64))),
+                 *(long_array(np.ascontiguousarray(b)) for b in bits.T)], ["text_key", "size", "units", *names])
 
-    return documents.select(F.col("text").cast("string")).mapInArrow(split, "text_key long, units array<long>")
+    return documents.select(F.col("text").cast("string")).mapInArrow(
+        split, "text_key long, size long, units array<long>, " + ", ".join(f"{b} long" for b in names))
 
 
 def similar_pairs(pairs: DataFrame, units: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -165,7 +181,8 @@ def similar_pairs(pairs: DataFrame, units: DataFrame, similarity: float = SIMILA
     side = lambda name: units.select(F.col("text_key").alias(name), F.col("units").alias(f"{name}_units"))
     both = pairs.join(side("b"), "b").join(side("a"), "a")
     shared = F.size(F.array_intersect("a_units", "b_units"))
-    return both.where(shared >= similarity * (F.size("a_units") + F.size("b_units") - shared)).select("a", "b")
+    union = F.size("a_units") + F.size("b_units") - shared
+    return both.where(shared + ROUNDING >= similarity * union).select("a", "b")
 
 
 def merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -187,34 +204,26 @@ def merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
     return classes
 
 
-def linkable(members: DataFrame, units: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Drop members of buckets whose own wording rules out any link there.
+def few_differences(size: str, bits: str, other_size: str, other_bits: str, similarity: float):
+    """False only for texts that cannot be similar: their bitmaps differ in too many bits.
 
-    Units that no other text of the buckets has cannot overlap with anything, so
-    a text's overlap is at most its ``common`` units.  Against the bucket's
-    shortest text (or one just long enough to be similar) that bounds the
-    similarity from above.  Adds ``size`` and ``common``.
+    Every bit tells whether an even or odd number of units hash to it, so two sets
+    differ in at least as many units as their bitmaps in bits.
     """
-    texts = units.join(members.select("text_key").distinct(), "text_key", "left_semi")
-    alone = texts.select("text_key", F.explode("units").alias("unit")).groupBy("unit").agg(
-        F.count("*").alias("n"), F.min("text_key").alias("text_key")).where("n = 1").groupBy("text_key").agg(
-        F.count("*").alias("n_alone"))
-    sizes = texts.select("text_key", F.size("units").alias("size")).join(alone, "text_key", "left").select(
-        "text_key", "size", (F.col("size") - F.coalesce("n_alone", F.lit(0))).alias("common"))
-    sized = stored(members.drop("size", "common").join(sizes, "text_key"), "sized-members")
-    shortest = sized.groupBy("bucket").agg(F.min("size").alias("shortest"))
-    partner = F.greatest(F.col("shortest"), similarity * F.col("size"))
-    possible = F.col("common") * (1 + similarity) >= similarity * (F.col("size") + partner)
-    return sized.join(shortest, "bucket").where(possible).drop("shortest")
+    differing = sum((F.bit_count(F.col(f"{bits}{i}").bitwiseXOR(F.col(f"{other_bits}{i}"))) for i in range(BIT_WORDS)),
+                    F.lit(0))
+    return differing * (1 + similarity) <= (1 - similarity) * (F.col(size) + F.col(other_size)) + ROUNDING
 
 
 def text_classes(members: DataFrame, units: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``text_key, class`` of the texts that share buckets (``bucket, text_key, popularity``).
 
+    ``units`` also has each text's ``size`` and bitmap.
     The first hub of a bucket is its most popular text, the one that meets most
     others: in a group of near copies that is the one closest to the original.
     """
     classes = stored(members.select("text_key", F.col("text_key").alias("class")).distinct(), "text-classes")
+    members = members.join(units.drop("units"), "text_key")
     hubs_wanted = 1
     while True:
         placed = members.join(classes, "text_key")
@@ -231,17 +240,14 @@ def text_classes(members: DataFrame, units: DataFrame, similarity: float = SIMIL
                         "open-buckets")
         if opened.isEmpty():
             return classes
-        hub = opened.where("is_hub").select("bucket", *(F.col(c).alias(f"hub_{c}") for c in opened.columns[1:]))
-        meet = F.col("class") != F.col("hub_class")
-        if "common" in members.columns:
-            most = F.least("common", "hub_common")
-            meet &= most * (1 + similarity) >= similarity * (F.col("size") + F.col("hub_size"))
-        pairs = opened.withColumnRenamed("bucket", "__bucket").join(hub, (F.col("__bucket") == F.col("bucket")) & meet)
+        hubs = opened.where("is_hub").toDF(*(f"hub_{c}" for c in opened.columns))
+        meet = (F.col("bucket") == F.col("hub_bucket")) & (F.col("class") != F.col("hub_class"))
+        pairs = opened.join(hubs, meet & few_differences("size", "bits", "hub_size", "hub_bits", similarity))
         pairs = pairs.select(F.least("text_key", "hub_text_key").alias("a"),
                              F.greatest("text_key", "hub_text_key").alias("b")).distinct()
         classes = merge_classes(classes, similar_pairs(pairs, units, similarity))
-        members = linkable(opened.where("not is_hub").drop("class", "is_hub"), units, similarity)
-        hubs_wanted *= 8
+        members = opened.where("not is_hub").drop("class", "is_hub")
+        hubs_wanted *= 16
 
 
 def duplicate_classes(documents: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerank.llm.storage import stored
@@ -146,16 +146,17 @@ def shared_strings(around: pa.Table) -> pa.RecordBatch:
 
 def repeated_ranges(texts: DataFrame) -> DataFrame:
     """``text_key, start, end`` of ranges whose every byte a repeated string covers; ranges overlap."""
-    found = stored(anchor_table(texts), "anchors")
-    kinds = found.groupBy("anchor", "around").agg(
-        F.count("*").alias("n"), F.min(F.struct("text_key", "doc_id", "place")).alias("first"))
-    kinds = stored(kinds, "anchor-surroundings")
-    again = kinds.groupBy("anchor").agg(F.sum("n").alias("n_all"), F.count("*").alias("n_kinds")).where("n_all > 1")
-    again = stored(kinds.join(again.drop("n_all"), "anchor"), "repeated-anchors")
-
-    whole = found.join(again.where("n > 1").select("anchor", "around"), ["anchor", "around"]).select(
+    same_anchor, same_around = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
+    again = anchor_table(texts).repartition("anchor").select(
+        "*", F.count("*").over(same_anchor).alias("n_all"),
+        (F.min("around").over(same_anchor) < F.max("around").over(same_anchor)).alias("differs")).where("n_all > 1")
+    again = stored(again.select(
+        "text_key", "doc_id", "place", "anchor", "differs", F.count("*").over(same_around).alias("n"),
+        F.row_number().over(same_around.orderBy("text_key", "doc_id", "place")).alias("copy")), "repeated-anchors")
+
+    whole = again.where("n > 1").select(
         "text_key", F.greatest(F.col("place") - REACH, F.lit(0)).alias("start"), (F.col("place") + LENGTH).alias("end"))
-    compared = surroundings(texts, again.where("n_kinds > 1").select("first.*", "anchor"))
+    compared = surroundings(texts, again.where("differs and copy = 1"))
 
     def compare(batches):
         held, rows = [], 0
@@ -174,7 +175,7 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
 
     edges = compared.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         compare, "text_key long, start long, end long")
-    return whole.unionByName(edges)
+    return whole.unionByName(stored(edges, "shared-edges"))
 
 
 def remove_ranges(texts: DataFrame, ranges: DataFrame, with_text: bool = False) -> DataFrame:

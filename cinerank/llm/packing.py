@@ -102,10 +102,10 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS)
     not dense.  No pieces give no sequences.
     """
     def pack(batches):
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        held = [b for b in batches if b.num_rows]
+        if not held:
             return
-        table = table.sort_by([("length", "descending"), ("doc_id", "ascending"),
+        table = pa.Table.from_batches(held).sort_by([("length", "descending"), ("doc_id", "ascending"),
                                ("piece", "ascending"), ("ids_crc32", "ascending")])
         sequence, offset = place(table["length"].to_numpy(), capacity)
         base = TaskContext.get().partitionId() << 32

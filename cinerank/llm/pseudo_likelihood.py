@@ -190,7 +190,7 @@ def score_documents(documents: DataFrame, model: WindowModel) -> DataFrame:
                 shared.value.log_probability(context[a:a + BATCH], word[a:a + BATCH], share)
                 for a in range(0, len(word), BATCH))])
             n = np.bincount(rows, minlength=block.num_rows)
-            total = np.bincount(rows, chance, block.num_rows)
+            total = np.bincount(rows, chance, block.num_rows).astype(np.float64)
             mean = pa.array(total / np.maximum(n, 1), mask=n == 0)
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), long_array(n), pa.array(total), mean],
                                              ["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])

@@ -27,7 +27,8 @@ BLOCKED_WORDS = ("casino", "poker-online", "bet-win", "slots-jackpot", "lottery-
                  "buy-cialis", "diet-pills", "pharmacy-discount", "payday-loans", "fast-cash", "easy-money",
                  "free-bitcoin", "crypto-double", "replica-watches", "cheap-handbags", "xxx-videos", "porn-tube",
                  "sex-chat", "adult-cams", "hot-singles", "warez-download", "crack-serial", "free-iphone",
-                 "click-here-win", "seo-backlinks", "casino-bonus", "pills-online", "win-prizes")
+                 "click-here-win", "seo-backlinks", "casino-bonus", "pills-online", "win-prizes",
+                 "online-casino", "casino-games", "sports-betting", "adult-dating")
 ALLOWED_WORDS = ("news", "weather", "library", "university", "museum", "recipes", "gardening", "history", "science",
                  "travel-notes", "city-council", "open-data", "music-review", "film-archive", "bookshop", "chess-club",
                  "school", "hospital", "railway", "astronomy", "photography", "cycling", "birdwatch", "poetry",
@@ -95,7 +96,7 @@ def train_url_model(labelled: DataFrame, max_rows: int = LABELLED_ROWS) -> Pipel
     try:
         if rows.select("label").distinct().count() < 2:
             return None
-        fit = LogisticRegression(featuresCol="__features", labelCol="label", regParam=0.01, maxIter=30)
+        fit = LogisticRegression(featuresCol="__features", labelCol="label", regParam=0.0003, maxIter=50)
         hashed = _hashed()
         return PipelineModel([hashed, fit.fit(hashed.transform(rows))])
     finally:

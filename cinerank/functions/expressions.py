@@ -97,7 +97,7 @@ def month_start(d: str | Column) -> Column:
 def four_digit_year(text: str | Column) -> Column:
     """The release year when the text, trimmed of blanks, is exactly four digits; else null."""
     t = F.trim(col_(text))
-    return F.when(t.rlike(r"^[0-9]{4}$"), t.cast("int"))
+    return F.when(t.rlike(r"^[0-9]{4}\z"), t.cast("int"))
 
 
 def normalise_title(title: str | Column) -> Column:

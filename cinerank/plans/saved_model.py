@@ -152,8 +152,8 @@ def pick_best_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     stacked = ", ".join(f"{r}, mse{r}" for r in CANDIDATE_RANKS)
     results = per_rank.selectExpr(f"stack({len(CANDIDATE_RANKS)}, {stacked}) AS (rank, mse)", "n")
     results = results.select(F.col("rank").cast("int").alias("rank"),
-                             metric(F.sqrt("mse")).alias("rmse"), F.col("n").alias("n_scored"))
-    return ev.best_rank(results)
+                             F.sqrt("mse").alias("rmse"), F.col("n").alias("n_scored"))
+    return ev.best_rank(results).withColumn("rmse", metric("rmse"))
 
 
 PICK_BEST_RANK_SQL = f"""
@@ -248,10 +248,9 @@ def fold_in_new_users(spark: SparkSession, data_dir: str, reg: float = 0.1) -> D
 def _served_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vector of each subscriber to be served: saved if any, else folded in."""
     targets = tables.new_user_ratings(spark, data_dir).select("user_id").distinct()
-    saved = tables.user_vectors(spark, data_dir).join(targets, "user_id", "left_semi")
-    folded = fold_in_new_users(spark, data_dir).select(
-        "user_id", F.col("features").cast("array<float>").alias("features"))
-    return saved.select("user_id", "features").unionByName(folded)
+    saved = tables.user_vectors(spark, data_dir).join(targets, "user_id", "left_semi").select(
+        "user_id", F.col("features").cast("array<double>").alias("features"))
+    return saved.unionByName(fold_in_new_users(spark, data_dir).select("user_id", "features"))
 
 
 def recommend_all_users_saved(spark: SparkSession, data_dir: str, k: int = 25,

@@ -28,10 +28,10 @@ DEFAULT_CHUNK_LINES = 1 << 20
 
 # Line grammar.  Blanks are spaces or tabs and may surround every field.
 _B = "[ \\t]*"
-HEADER_RE = f"^{_B}([0-9]+){_B}:{_B}$"
-RATING_RE = f"^{_B}([0-9]+){_B},{_B}([1-5]){_B},{_B}([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}){_B}$"
-REQUEST_RE = f"^{_B}([0-9]+){_B},{_B}([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}){_B}$"
-BLANK_RE = f"^{_B}$"
+HEADER_RE = f"^{_B}([0-9]+){_B}:{_B}\\z"
+RATING_RE = f"^{_B}([0-9]+){_B},{_B}([1-5]){_B},{_B}([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}){_B}\\z"
+REQUEST_RE = f"^{_B}([0-9]+){_B},{_B}([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}){_B}\\z"
+BLANK_RE = f"^{_B}\\z"
 
 # Text a rating delivery's file name (its last path segment) must contain.
 RATING_FILE_MARK = "combined_data"
@@ -230,17 +230,19 @@ def dump_file_summary(lines: DataFrame) -> DataFrame:
         .alias("n_other"), "n_items", "n_crlf")
 
 
-def write_prediction_blocks(scored_lines: DataFrame, path: str) -> None:
+def write_prediction_blocks(scored_lines: DataFrame, path: str, replace_all: bool = True) -> None:
     """Write one text file set per request file, lines in source order.
 
     ``scored_lines`` holds ``file_name, line_no, value``.  Rows are range
     partitioned by (file, line) and sorted inside each partition; every request
     file gets its own folder whose part files, read in name order, give its lines
-    in order.  Writing the same input again replaces the output.
+    in order.  Writing the same input again replaces the output: all of it, or
+    without ``replace_all`` only the files being written.
     """
     out_name = F.regexp_replace(F.col("file_name"), "/", "__")
     (scored_lines.withColumn("prediction_file", out_name)
-     .repartitionByRange("file_name", "line_no")
-     .sortWithinPartitions("file_name", "line_no")
+     .repartitionByRange("prediction_file", "line_no")
+     .sortWithinPartitions("prediction_file", "line_no")
      .select("prediction_file", "value")
-     .write.mode("overwrite").partitionBy("prediction_file").text(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static" if replace_all else "dynamic")
+     .partitionBy("prediction_file").text(path))

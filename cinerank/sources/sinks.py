@@ -52,11 +52,14 @@ def version_path(root: str, version: int) -> str:
 
 
 def publish_version(df: DataFrame, root: str) -> int:
-    """Write ``df`` as the next version of the table at ``root``; return its number."""
+    """Write ``df`` as the next version of the table at ``root``; return its number.
+
+    One writer at a time: of two at once, the later fails as its version exists.
+    """
     spark = df.sparkSession
     versions = committed_versions(spark, root)
     nxt = (versions[-1] + 1) if versions else 1
-    write_table(df, version_path(root, nxt))
+    write_table(df, version_path(root, nxt), mode="error")
     return nxt
 
 

@@ -8,7 +8,7 @@ is how batch schedulers drive incremental runs; otherwise it runs continuously.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -198,13 +198,7 @@ def start_stream_request_scoring(spark: SparkSession, landing: str, out_dir: str
             path = _batch_path(f"{out_dir}/lines", batch_id)
             req.unionByName(hdr).write.mode("overwrite").parquet(path)
             written = spark.read.parquet(path)
-            (written.withColumn("prediction_file",
-                                F.regexp_replace(F.col("file_name"), "/", "__"))
-             .repartitionByRange("file_name", "line_no")
-             .sortWithinPartitions("file_name", "line_no")
-             .select("prediction_file", "value")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("prediction_file").text(f"{out_dir}/predictions"))
+            blocks.write_prediction_blocks(written, f"{out_dir}/predictions", replace_all=False)
         finally:
             requests.unpersist()
 
@@ -239,11 +233,11 @@ def start_stream_new_user_recommendations(
             F.col(BATCH_COL) <= batch_id).drop(BATCH_COL)
         touched = batch.select("user_id").distinct()
         mine = so_far.join(touched, "user_id", "left_semi")
-        saved = saved_users.join(touched, "user_id", "left_semi")
+        saved = saved_users.join(touched, "user_id", "left_semi").select(
+            "user_id", F.col("features").cast("array<double>").alias("features"))
         folded = fold_in_users(mine.where(valid_rating("rating"))
                                .join(saved.select("user_id"), "user_id", "left_anti"),
-                               item_factors, reg).select(
-            "user_id", F.col("features").cast("array<float>").alias("features"))
+                               item_factors, reg).select("user_id", "features")
         users = saved.select("user_id", "features").unionByName(folded)
         rated = rec.rated_items(ratings.join(touched, "user_id", "left_semi"), mine)
         recs = rec.recommend(users, item_factors, usable, catalog, rated, k, min_ratings,
@@ -254,8 +248,7 @@ def start_stream_new_user_recommendations(
 
 
 def read_current_recommendations(spark: SparkSession, out_dir: str) -> DataFrame:
-    """For each subscriber, the recommendations of the newest batch that touched them."""
-    recs = _read_batches(spark, f"{out_dir}/recommendations")
-    newest = F.max(BATCH_COL).over(Window.partitionBy("user_id"))
-    return (recs.withColumn("_newest", newest).where(F.col(BATCH_COL) == F.col("_newest"))
-            .drop("_newest", BATCH_COL))
+    """For each subscriber, the recommendations of the newest batch that touched them; none if it gave none."""
+    newest = _read_batches(spark, f"{out_dir}/new_ratings").groupBy("user_id").agg(F.max(BATCH_COL).alias(BATCH_COL))
+    return (_read_batches(spark, f"{out_dir}/recommendations")
+            .join(newest, ["user_id", BATCH_COL], "left_semi").drop(BATCH_COL))

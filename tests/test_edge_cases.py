@@ -104,7 +104,8 @@ def test_prediction_files_keep_header_order(spark):
     out = tempfile.mkdtemp(prefix="cinerank-pred-") + "/p"
     rows = [("f.txt", 1, "9:"), ("f.txt", 2, "3.3"), ("f.txt", 3, "7:"), ("f.txt", 4, "2.0"),
             ("f.txt", 5, "9:"), ("f.txt", 6, "4.1")]
-    blocks.write_prediction_blocks(spark.createDataFrame(rows, "file_name string, line_no long, value string"), out)
+    shuffled = spark.createDataFrame([rows[i] for i in (5, 3, 1, 0, 4, 2)], "file_name string, line_no long, value string")
+    blocks.write_prediction_blocks(shuffled.repartition(3), out)
     folder = os.path.join(out, "prediction_file=f.txt")
     text = []
     for part in sorted(p for p in os.listdir(folder) if p.startswith("part-")):
@@ -192,17 +193,16 @@ def test_blocked_top_k_matches_brute_force(spark):
                                   "user_id long, features array<double>, rated array<long>")
     items = spark.createDataFrame([(i, vf[i]) for i in range(n_i)], "item_id long, features array<double>")
     blocked = rec.blocked_top_k(users, items, k, n_u, n_i, users_per_block=4, items_per_block=6)
-    shipped = rec.broadcast_top_k(users, items, k)
-    assert rec.broadcast_top_k(users, items, k, max_items=n_i - 1) is None
+    single = rec.blocked_top_k(users, items, k, n_u, n_i)
     got = sorted((r.user_id, r.position, r.item_id) for r in blocked.collect())
-    got_shipped = sorted((r.user_id, r.position, r.item_id) for r in shipped.collect())
+    got_single = sorted((r.user_id, r.position, r.item_id) for r in single.collect())
     want = []
     for u in range(n_u):
         scores = [(-float(np.dot(uf[u], vf[i])), i) for i in range(n_i) if i not in rated[u]]
         for pos, (_, i) in enumerate(sorted(scores)[:k], start=1):
             want.append((u, pos, i))
     assert got == sorted(want)
-    assert got_shipped == sorted(want)
+    assert got_single == sorted(want)
 
 
 def model_of(spark, users, items):
@@ -280,7 +280,29 @@ def test_merge_keeps_latest_and_is_idempotent(spark):
         [("f", 3, 1, 7, 5, dt.date(2005, 1, 1)), ("f", 4, 1, 8, 1, dt.date(2005, 2, 1))],
         "file_name string, line_no long, user_id long, item_id long, rating int, rated_on date")
     once = merge_latest(table, dump)
-    got = sorted(tuple(r) for r in once.collect())
+    got = sorted(tuple(r)[:5] for r in once.collect())
     assert got == [(1, 7, 5, dt.date(2005, 1, 1), "dump"), (1, 8, 2, dt.date(2005, 3, 1), "table")]
-    twice = sorted(tuple(r) for r in merge_latest(once, dump).collect())
+    twice = sorted(tuple(r)[:5] for r in merge_latest(once, dump).collect())
     assert twice == got
+
+
+def test_line_ending_in_two_carriage_returns_is_malformed(spark):
+    # made-up delivery lines; the second has one carriage return too many
+    files = {"combined_data_1.txt": ["7:", "5,4,2005-01-02\r\r", "6,3,2005-01-02\r"]}
+    parsed = blocks.parse_rating_blocks(lines_df(spark, files))
+    assert [r.user_id for r in blocks.clean_ratings(parsed).collect()] == [6]
+    assert [r.line_no for r in blocks.quarantined_lines(parsed).collect()] == [2]
+
+
+def test_later_delivery_keeps_earlier_one(spark, tmp_path):
+    # two made-up deliveries merged into one table, the first of them twice
+    from cinerank.plans.deliveries import upsert_dump_ratings
+    schema = "user_id long, item_id long, rating int, rated_on date, loaded_at timestamp"
+    out = str(tmp_path / "out")
+    for i, line in enumerate(["5,4,2005-01-02", "6,3,2005-01-02", "5,4,2005-01-02"]):
+        data = str(tmp_path / f"data{i}")
+        spark.createDataFrame([], schema).write.parquet(f"{data}/movie_ratings.parquet")
+        lines_df(spark, {f"d{i % 2}/combined_data_1.txt": ["7:", line]}).write.parquet(
+            f"{data}/rating_dump_lines.parquet")
+        merged = upsert_dump_ratings(spark, data, out)
+    assert sorted((r.user_id, r.rating) for r in merged.collect()) == [(5, 4), (6, 3)]

@@ -33,7 +33,8 @@ ALLOWED_WORDS = ("news", "weather", "library", "university", "museum", "recipes"
                  "travel-notes", "city-council", "open-data", "music-review", "film-archive", "bookshop", "chess-club",
                  "school", "hospital", "railway", "astronomy", "photography", "cycling", "birdwatch", "poetry",
                  "software-docs", "mathematics", "theatre", "radio", "kitchen", "architecture", "orchestra", "elections",
-                 "transport", "literature", "football", "botany", "translation", "harbour", "neighbours", "research")
+                 "transport", "literature", "football", "botany", "translation", "harbour", "neighbours", "research", "english", "british",
+                 "fish-market", "publishers")
 
 GRAM = 4
 BUCKETS = 1 << 12
@@ -60,17 +61,15 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 
 def example_urls(spark: SparkSession) -> DataFrame:
-    """The labelled words as ``host, path, label`` under neutral subdomains, endings and paths.
+    """The labelled words as ``host, path, label``.
 
-    Ordinary sites get three times the URLs, as they are the rule.
+    All words get the same subdomains, endings and paths, so only the words tell
+    the labels apart.  Ordinary sites count three times, as they are the rule.
     """
-    rows = []
-    for label, listed, copies in ((1, BLOCKED_WORDS, 4), (0, ALLOWED_WORDS, 12)):
-        for i, word in enumerate(listed):
-            for k in range(copies):
-                sub, end = ("", "www.", "blog.", "m.")[k % 4], ("com", "net", "org")[k % 3]
-                language = ("en", "fr", "de", "es")[(i + k) % 4]
-                rows.append((f"{sub}{word}.example.{end}", f"/{language}/{(i * 37 + k * 811) % 9000}", label))
+    frames = (("", "com", "/en/1207"), ("www.", "net", "/fr/346/"), ("blog.", "org", "/de/58.html"), ("m.", "com", "/es/9"))
+    rows = [(f"{sub}{word}.example.{end}", path, label)
+            for label, listed in ((1, BLOCKED_WORDS), (0, ALLOWED_WORDS * 3)) for word in listed
+            for sub, end, path in frames]
     return spark.createDataFrame(rows, "host string, path string, label int")
 
 

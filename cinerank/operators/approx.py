@@ -49,9 +49,7 @@ def approx_heavy_items(ratings: DataFrame, share: float = 0.01) -> DataFrame:
     Titles are bounded by the catalog, so the per-title counts (combined map-side)
     are exact and cheap; the threshold compares each with the grand total.
     """
-    from pyspark.sql import Window
     counts = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_est"))
-    total = F.sum("n_est").over(Window.partitionBy())
-    return (counts.withColumn("total", total)
-            .where(F.col("n_est") >= F.lit(share) * F.col("total"))
+    total = ratings.agg(F.count(F.lit(1)).alias("total"))
+    return (counts.join(F.broadcast(total), F.col("n_est") >= F.lit(share) * F.col("total"))
             .select("item_id", "n_est"))

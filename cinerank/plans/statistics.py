@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, Window
 
 from cinerank.operators import approx as approx_ops
 from cinerank.operators import stats as ops
@@ -294,3 +295,18 @@ APPROX_HEAVY_ITEMS_SQL = f"""
 WITH c AS (SELECT item_id, count(*) AS n_est FROM movie_ratings WHERE {_USABLE} GROUP BY item_id)
 SELECT item_id, n_est FROM c WHERE n_est >= 0.01 * (SELECT sum(n_est) FROM c)
 """
+
+
+def preview_new_user_ratings(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` ratings of the subscribers to be served, by subscriber, title and stars."""
+    order = ["user_id", "item_id", "rating"]
+    first = ops.preview(tables.new_user_ratings(spark, data_dir), n, order)
+    # the window runs over the n rows shown
+    position = F.row_number().over(Window.orderBy(*order)).cast("int")
+    return first.select(position.alias("position"), *order)
+
+
+PREVIEW_NEW_USER_RATINGS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY user_id, item_id, rating) AS INT) AS position, user_id, item_id, rating
+FROM new_user_ratings ORDER BY position LIMIT 10
+"""

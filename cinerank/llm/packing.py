@@ -105,8 +105,8 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS)
         held = [b for b in batches if b.num_rows]
         if not held:
             return
-        table = pa.Table.from_batches(held).sort_by([("length", "descending"), ("doc_id", "ascending"),
-                               ("piece", "ascending"), ("ids_crc32", "ascending")])
+        order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending"), ("ids_crc32", "ascending")]
+        table = pa.Table.from_batches(held).sort_by(order)
         sequence, offset = place(table["length"].to_numpy(), capacity)
         base = TaskContext.get().partitionId() << 32
         table = table.append_column("sequence_id", long_array(sequence + base))

@@ -20,6 +20,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -166,7 +167,7 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
             if rows >= 20_000:
                 table = pa.Table.from_batches(held)
                 last = table["anchor"][-1]
-                whole_groups = pa.compute.index(table["anchor"], last).as_py()
+                whole_groups = pc.index(table["anchor"], last).as_py()
                 if whole_groups:
                     yield shared_strings(table.slice(0, whole_groups))
                 held, rows = table.slice(whole_groups).to_batches(), table.num_rows - whole_groups

@@ -11,7 +11,8 @@ bytes.
    repeats.
 3. What is left is mostly the edges of repeated passages.  One copy of each
    different surroundings of an anchor goes to one place, where its strings are
-   sorted and neighbours compared.
+   sorted and neighbours compared.  Anchors with very many different surroundings
+   are not gathered: Spark counts the hashes of their strings.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm.storage import stored
@@ -31,6 +32,8 @@ from cinerank.sources.tables import read_table
 LENGTH = 200
 ANCHOR = 32
 REACH = LENGTH - ANCHOR
+TOGETHER = 20_000
+STRINGS_AT_ONCE = 500_000
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -145,26 +148,54 @@ def shared_strings(around: pa.Table) -> pa.RecordBatch:
          long_array(place - nearest + LENGTH)], ["text_key", "start", "end"])
 
 
-def repeated_ranges(texts: DataFrame) -> DataFrame:
-    """``text_key, start, end`` of ranges whose every byte a repeated string covers; ranges overlap."""
-    same_anchor, same_around = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
-    again = anchor_table(texts).repartition("anchor").select(
-        "*", F.count("*").over(same_anchor).alias("n_all"),
-        (F.min("around").over(same_anchor) < F.max("around").over(same_anchor)).alias("differs")).where("n_all > 1")
-    again = stored(again.select(
-        "text_key", "doc_id", "place", "anchor", "differs", F.count("*").over(same_around).alias("n"),
-        F.row_number().over(same_around.orderBy("text_key", "doc_id", "place")).alias("copy")), "repeated-anchors")
+def string_hashes(around: DataFrame) -> DataFrame:
+    """``text_key, start, string`` of every string around the given anchors.
 
-    whole = again.where("n > 1").select(
+    ``string`` hashes its bytes, the anchor and the distance to it, so a string that
+    lies around two anchors does not count as its own repeat.
+    """
+    def spell(batches):
+        for batch in batches:
+            for first in range(0, batch.num_rows, STRINGS_AT_ONCE // (REACH + 1)):
+                block = batch.slice(first, STRINGS_AT_ONCE // (REACH + 1))
+                data, offsets = text_bytes(block.column("bytes").cast(pa.large_binary()).view(pa.large_string()))
+                row, start = np.divmod(np.arange(block.num_rows * (REACH + 1)), REACH + 1)
+                inside = (start <= block.column("left").to_numpy()[row]) & (offsets[row] + start + LENGTH <= offsets[row + 1])
+                row, start = row[inside], start[inside]
+                begin = offsets[row] + start
+                left, anchor = block.column("left").to_numpy()[row], block.column("anchor").to_numpy().view(np.uint64)[row]
+                string = RunHashes(data)(begin, begin + LENGTH) ^ mix(anchor + (left - start).astype(np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [block.column("text_key").take(pa.array(row)),
+                     long_array(block.column("place").to_numpy()[row] - left + start), long_array(string.view(np.int64))],
+                    ["text_key", "start", "string"])
+
+    return around.mapInArrow(spell, "text_key long, start long, string long")
+
+
+def repeated_ranges(texts: DataFrame, together: int = TOGETHER) -> DataFrame:
+    """``text_key, start, end`` of ranges whose every byte a repeated string covers; ranges overlap.
+
+    No anchor gathers its rows in one task: they are counted before they are
+    shuffled, and the stored counts are joined back.  An anchor with more than
+    ``together`` different surroundings has its strings counted one by one instead.
+    """
+    found = stored(anchor_table(texts), "anchors")
+    often = stored(found.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
+    kinds = stored(found.join(often, "anchor").groupBy("anchor", "around").agg(
+        F.count("*").alias("n"), F.min(F.struct("text_key", "doc_id", "place")).alias("copy")), "surroundings")
+    whole = found.join(kinds.where("n > 1").select("anchor", "around"), ["anchor", "around"]).select(
         "text_key", F.greatest(F.col("place") - REACH, F.lit(0)).alias("start"), (F.col("place") + LENGTH).alias("end"))
-    compared = surroundings(texts, again.where("differs and copy = 1"))
+
+    differing = stored(kinds.groupBy("anchor").agg(F.count("*").alias("n_kinds")).where("n_kinds > 1"), "differing-anchors")
+    wanted = kinds.join(differing, "anchor").select("anchor", "copy.*", "n_kinds")
 
     def compare(batches):
         held, rows = [], 0
         for batch in batches:
             held.append(batch)
             rows += batch.num_rows
-            if rows >= 20_000:
+            if rows >= TOGETHER:
                 table = pa.Table.from_batches(held)
                 last = table["anchor"][-1]
                 whole_groups = pc.index(table["anchor"], last).as_py()
@@ -174,9 +205,18 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
         if rows:
             yield shared_strings(pa.Table.from_batches(held))
 
-    edges = compared.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    few = surroundings(texts, wanted.where(F.col("n_kinds") <= together))
+    edges = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         compare, "text_key long, start long, end long")
-    return whole.unionByName(stored(edges, "shared-edges"))
+    ranges = whole.unionByName(stored(edges, "shared-edges"))
+    if differing.where(F.col("n_kinds") > together).isEmpty():
+        return ranges
+
+    many = stored(surroundings(texts, wanted.where(F.col("n_kinds") > together)), "frequent-surroundings")
+    strings = string_hashes(many)
+    met = stored(strings.groupBy("string").count().where("count > 1").select("string"), "repeated-strings")
+    return ranges.unionByName(strings.join(met, "string").select(
+        "text_key", "start", (F.col("start") + LENGTH).alias("end")))
 
 
 def remove_ranges(texts: DataFrame, ranges: DataFrame, with_text: bool = False) -> DataFrame:
@@ -207,7 +247,9 @@ def remove_ranges(texts: DataFrame, ranges: DataFrame, with_text: bool = False)
             yield pa.RecordBatch.from_arrays(columns + [pa.array(left, pa.binary())] * with_text,
                                              names + ["kept"] * with_text)
 
-    lists = ranges.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    # Copies of a text name the same ranges; they are merged before they are gathered.
+    merged = ranges.groupBy("text_key", "start").agg(F.max("end").alias("end"))
+    lists = stored(merged.groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("ranges")), "ranges")
     empty = F.array().cast("array<struct<start: long, end: long>>")
     joined = texts.join(lists, "text_key", "left").select("doc_id", "text", F.coalesce("ranges", empty).alias("ranges"))
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"

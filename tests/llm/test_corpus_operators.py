@@ -27,7 +27,7 @@ def prose(rng: random.Random, n: int) -> str:
 def texts() -> list[tuple]:
     rng = random.Random(4)
     rows = [(i, prose(rng, rng.choice([3, 60, 300])), f"s{i % 2}", 0) for i in range(40)]
-    long = rows[1][1] + " " + prose(rng, 9000)
+    long = " ".join([rows[1][1], prose(rng, 9000), rows[2][1], prose(rng, 50), rows[2][1][3:], rows[4][1]])
     near = rows[5][1].split() + prose(rng, 200).split()
     edited = near[:100] + ["edit"] + near[101:]
     return rows + [(40, None, None, None), (41, "", "s0", 1), (42, "", "s0", 1), (43, long, "s1", 0), (43, long, "s1", 0),
@@ -81,7 +81,8 @@ def test_token_files_round_trip(spark, docs, empty, texts, tmp_path):
     assert token_files.read_token_files(spark, f"{tmp_path}/e").count() == 0
 
 
-def test_repeated_passages_match_brute_force(docs, texts):
+@pytest.mark.parametrize("together", [repeated_passages.TOGETHER, 1])
+def test_repeated_passages_match_brute_force(docs, texts, together):
     data = [(t[0], (t[1] or "").encode()) for t in texts]
     starts = Counter(b[i:i + 200] for _, b in data for i in range(len(b) - 199))
     want = Counter()
@@ -94,7 +95,7 @@ def test_repeated_passages_match_brute_force(docs, texts):
         kept = bytes(c for c, g in zip(b, gone) if not g)
         want[doc_id, len(b), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()] += 1
     rows = repeated_passages._texts(docs)
-    got = repeated_passages.remove_ranges(rows, repeated_passages.repeated_ranges(rows)).collect()
+    got = repeated_passages.remove_ranges(rows, repeated_passages.repeated_ranges(rows, together)).collect()
     assert Counter(map(tuple, got)) == want
 
 

@@ -56,11 +56,16 @@ def sample_bucket(user_id: str | Column = "user_id", salt: str = "sample",
     return md5_bucket(key, modulus)
 
 
-def dot(left: str | Column, right: str | Column) -> Column:
-    """Dot product of two numeric arrays, accumulated in double precision."""
-    products = F.zip_with(col_(left), col_(right),
-                          lambda x, y: x.cast("double") * y.cast("double"))
-    return F.aggregate(products, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
+def dot(left: str | Column, right: str | Column, rank: int) -> Column:
+    """Dot product of the first ``rank`` elements of two numeric arrays, in double precision.
+
+    Written out element by element, so that it compiles into whole-stage code.  Null
+    when either array or an element is missing.
+    """
+    total = F.lit(0.0)
+    for k in range(rank):
+        total = total + F.get(col_(left), F.lit(k)).cast("double") * F.get(col_(right), F.lit(k)).cast("double")
+    return total
 
 
 def head_features(features: str | Column, n: int) -> Column:

@@ -9,22 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard error of the per-title distinct-subscriber sketch (HyperLogLog++).
-# 1% keeps every title within 5% at five standard errors.
-PER_ITEM_RSD = 0.01
+# Two to this power registers in the per-title distinct-subscriber sketch: an error of 0.8%,
+# which keeps every title within 5% at six standard errors.
+PER_ITEM_REGISTER_BITS = 14
 # Relative standard error of the single global distinct-subscriber sketch.
 GLOBAL_RSD = 0.004
 # Rank accuracy of the quantile sketch: the rank error is at most rows / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = PER_ITEM_RSD) -> DataFrame:
+def approx_distinct_raters(ratings: DataFrame, register_bits: int = PER_ITEM_REGISTER_BITS) -> DataFrame:
     """``item_id, n_users_est``: estimated distinct subscribers per title.
 
     Repeats of a subscriber hash to the same register and never raise the estimate.
+    A title's sketch starts small and grows with its subscribers.
     """
     return ratings.groupBy("item_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("n_users_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(register_bits))).cast("double").alias("n_users_est"))
 
 
 def approx_distinct_users(ratings: DataFrame, rsd: float = GLOBAL_RSD) -> DataFrame:

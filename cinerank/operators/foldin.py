@@ -1,10 +1,9 @@
 """Fold-in: a vector for a new subscriber from their ratings and fixed item vectors.
 
 With the item vectors V held fixed, the user's vector is the ALS user step:
-solve ``(V'V + reg * n * I) u = V'r`` over the user's n ratings.  Ratings are
-first reduced per (user, item) to a count and a star sum, so a user's group has
-at most one row per title however many repeats they sent; each group is then a
-rank x rank solve in numpy.
+solve ``(V'V + reg * n * I) u = V'r`` over the user's n ratings.  Spark sums the
+entries of ``V'V`` and ``V'r`` per user, combined before the shuffle, and numpy
+then solves the small systems of many users at once.
 """
 
 from __future__ import annotations
@@ -17,24 +16,27 @@ from pyspark.sql import functions as F
 FOLD_IN_SCHEMA = "user_id long, n long, features array<double>"
 
 
-def _solve(reg: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        v = np.vstack(pdf["features"].to_numpy()).astype(np.float64)
-        c = pdf["c"].to_numpy(dtype=np.float64)
-        s = pdf["s"].to_numpy(dtype=np.float64)
-        n = float(c.sum())
-        gram = (v * c[:, None]).T @ v + reg * n * np.eye(v.shape[1])
-        rhs = v.T @ s
-        u = np.linalg.solve(gram, rhs)
-        return pd.DataFrame({"user_id": [int(pdf["user_id"].iloc[0])], "n": [int(n)],
-                             "features": [u.tolist()]})
+def _solve(reg: float, rank: int):
+    upper = np.triu_indices(rank)
+
+    def run(batches):
+        for pdf in batches:
+            n = pdf["n"].to_numpy()
+            gram = np.zeros((len(pdf), rank, rank))
+            gram[:, upper[0], upper[1]] = gram[:, upper[1], upper[0]] = np.vstack(pdf["gram"].to_numpy())
+            gram += (reg * n)[:, None, None] * np.eye(rank)
+            vectors = np.linalg.solve(gram, np.vstack(pdf["rhs"].to_numpy())[:, :, None])[:, :, 0]
+            yield pd.DataFrame({"user_id": pdf["user_id"], "n": n, "features": list(vectors)})
     return run
 
 
 def fold_in_users(ratings: DataFrame, item_factors: DataFrame, reg: float = 0.1) -> DataFrame:
     """``user_id, n, features`` for every user in ``ratings`` with at least one row
     whose item has a vector.  ``ratings`` must hold only usable stars."""
-    per_pair = ratings.groupBy("user_id", "item_id").agg(
-        F.count(F.lit(1)).alias("c"), F.sum("rating").cast("double").alias("s"))
-    joined = per_pair.join(item_factors.select("item_id", "features"), "item_id", "inner")
-    return joined.groupBy("user_id").applyInPandas(_solve(reg), FOLD_IN_SCHEMA)
+    rank = item_factors.select(F.max(F.size("features"))).first()[0] or 1
+    v = [F.get("features", F.lit(k)).cast("double") for k in range(rank)]
+    gram = [F.sum(v[i] * v[j]) for i, j in zip(*np.triu_indices(rank))]
+    rhs = [F.sum(x * F.col("rating")) for x in v]
+    joined = ratings.select("user_id", "item_id", "rating").join(item_factors.select("item_id", "features"), "item_id")
+    sums = joined.groupBy("user_id").agg(F.count("*").alias("n"), F.array(*gram).alias("gram"), F.array(*rhs).alias("rhs"))
+    return sums.mapInPandas(_solve(reg, rank), FOLD_IN_SCHEMA)

@@ -47,7 +47,7 @@ def attach_predictions(rows: DataFrame, model: FactorModel, keep_cold: bool = Fa
     u, i = _factor_sides(model)
     how = "left" if keep_cold else "inner"
     joined = rows.join(i, "item_id", how).join(u, "user_id", how)
-    return (joined.withColumn("prediction", dot("u_features", "i_features"))
+    return (joined.withColumn("prediction", dot("u_features", "i_features", model.rank))
             .drop("u_features", "i_features"))
 
 
@@ -80,7 +80,7 @@ def predict_one(model: FactorModel, user_id: int, item_id: int) -> DataFrame:
     i = (model.items.where(F.col("item_id") == F.lit(item_id))
          .select("item_id", F.col("features").alias("i_features")))
     return u.join(i, "item_id", "inner").select(
-        "user_id", "item_id", dot("u_features", "i_features").alias("prediction"))
+        "user_id", "item_id", dot("u_features", "i_features", model.rank).alias("prediction"))
 
 
 def join_actual_predicted(ratings: DataFrame, model: FactorModel) -> DataFrame:

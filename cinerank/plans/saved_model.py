@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.functions.expressions import dot, head_features, squared_error
+from cinerank.functions.expressions import dot, squared_error, valid_rating
 from cinerank.operators import evaluation as ev
 from cinerank.operators import recommend as rec
 from cinerank.operators import scoring
 from cinerank.operators.foldin import fold_in_users
-from cinerank.operators.stats import metric
+from cinerank.operators.splits import split_three_way as split_rows
+from cinerank.operators.stats import metric, supported_titles
 from cinerank.plans.splits import split_three_way
 from cinerank.session import work_dir
 from cinerank.sources import blocks, sinks, tables
@@ -146,7 +149,7 @@ def pick_best_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = rows.join(i, "item_id").join(u, "user_id")
     aggs = []
     for r in CANDIDATE_RANKS:
-        p = dot(head_features("uf", r), head_features("if_", r))
+        p = dot("uf", "if_", r)
         aggs.append(F.avg(squared_error("rating", p)).alias(f"mse{r}"))
     per_rank = joined.agg(F.count(F.lit(1)).alias("n"), *aggs)
     stacked = ", ".join(f"{r}, mse{r}" for r in CANDIDATE_RANKS)
@@ -240,7 +243,6 @@ def new_users_without_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_in_new_users(spark: SparkSession, data_dir: str, reg: float = 0.1) -> DataFrame:
     """Vectors for subscribers without a saved one, solved against the fixed item vectors."""
-    from cinerank.functions.expressions import valid_rating
     ratings = new_users_without_vector(spark, data_dir).where(valid_rating("rating"))
     return fold_in_users(ratings, tables.item_vectors(spark, data_dir), reg)
 
@@ -270,7 +272,7 @@ def recommend_all_users_saved(spark: SparkSession, data_dir: str, k: int = 25,
 
 # Candidates of a served user: catalog titles with an item vector, enough support and no row.
 _RECOMMEND_SQL = """
-WITH n AS (SELECT item_id, count(*) AS n_ratings FROM movie_ratings
+WITH n AS (SELECT item_id, count(*) AS n_ratings FROM {counted}
            WHERE rating BETWEEN 1 AND 5 GROUP BY item_id),
 c AS (SELECT t.item_id, t.title, n.n_ratings, CAST(i.features AS DOUBLE[]) AS vf
       FROM movie_titles t JOIN n ON n.item_id = t.item_id
@@ -288,6 +290,7 @@ FROM r WHERE pos <= 25
 """
 
 RECOMMEND_ALL_USERS_SAVED_SQL = _RECOMMEND_SQL.format(
+    counted="movie_ratings",
     rated="SELECT DISTINCT user_id, item_id FROM movie_ratings",
     users="SELECT user_id, features FROM user_vectors")
 
@@ -307,6 +310,99 @@ def recommend_new_users_saved(spark: SparkSession, data_dir: str, k: int = 25,
                          k, min_ratings, n_users=n_users)
 
 
+def recommend_new_users_fixed_factors(spark: SparkSession, data_dir: str, k: int = 25,
+                                      min_ratings: int = 25) -> DataFrame:
+    """Top-k titles for each subscriber to be served, from the vectors that a fit with their ratings left."""
+    ratings = tables.movie_ratings(spark, data_dir)
+    new = tables.new_user_ratings(spark, data_dir)
+    targets = new.select("user_id").distinct()
+    users = tables.new_user_vectors(spark, data_dir).join(targets, "user_id", "left_semi")
+    rated = rec.rated_items(ratings.join(targets, "user_id", "left_semi"), new)
+    return rec.recommend(users, tables.item_vectors(spark, data_dir), ratings.where(valid_rating("rating")),
+                         tables.movie_titles(spark, data_dir), rated, k, min_ratings)
+
+
+RECOMMEND_NEW_USERS_FIXED_FACTORS_SQL = _RECOMMEND_SQL.format(
+    counted="movie_ratings",
+    rated="SELECT user_id, item_id FROM movie_ratings UNION SELECT user_id, item_id FROM new_user_ratings",
+    users="SELECT user_id, features FROM new_user_vectors WHERE user_id IN (SELECT user_id FROM new_user_ratings)")
+
+
+def ranking_quality_saved_model(spark: SparkSession, data_dir: str, k: int = 25, min_ratings: int = 25,
+                                liked_from: int = 4) -> DataFrame:
+    """How well the saved model's lists recover titles that subscribers liked in the test part.
+
+    One row ``n_users, precision, recall, ndcg``, averaged over subscribers with a
+    vector and a liked title; the lists are made from the other parts' ratings.
+    """
+    parts = split_rows(tables.usable_ratings(spark, data_dir))
+    known = parts.where("split != 'test'")
+    liked = parts.where((F.col("split") == "test") & (F.col("rating") >= liked_from)).select("user_id", "item_id").distinct()
+    relevant = liked.groupBy("user_id").agg(F.count("*").alias("n_liked"))
+    users = tables.user_vectors(spark, data_dir).join(relevant, "user_id", "left_semi")
+    lists = rec.recommend(users, tables.item_vectors(spark, data_dir), known, tables.movie_titles(spark, data_dir),
+                          rec.rated_items(known), k, min_ratings)
+    hits = lists.join(liked, ["user_id", "item_id"]).groupBy("user_id").agg(
+        F.count("*").alias("n_hits"), F.sum(1 / F.log2(F.col("position") + 1)).alias("gain"))
+    best = F.array(*[F.lit(sum(1 / math.log2(p + 1) for p in range(1, n + 1))) for n in range(1, k + 1)])
+    judged = relevant.join(users.select("user_id"), "user_id").join(hits, "user_id", "left").select(
+        "n_liked", F.coalesce("n_hits", F.lit(0)).alias("n_hits"), F.coalesce("gain", F.lit(0.0)).alias("gain"))
+    return judged.agg(
+        F.count("*").alias("n_users"), F.avg(F.col("n_hits") / k).alias("precision"),
+        F.avg(F.col("n_hits") / F.col("n_liked")).alias("recall"),
+        F.avg(F.col("gain") / F.element_at(best, F.least("n_liked", F.lit(k)).cast("int"))).alias("ndcg"))
+
+
+RANKING_QUALITY_SAVED_MODEL_SQL = f"""
+WITH r AS (SELECT r.*, {_BUCKET} AS b FROM movie_ratings r WHERE r.rating BETWEEN 1 AND 5),
+known AS (SELECT * FROM r WHERE b < 8),
+liked AS (SELECT DISTINCT user_id, item_id FROM r WHERE b >= 8 AND rating >= 4),
+lists AS ({_RECOMMEND_SQL.format(counted="known", rated="SELECT DISTINCT user_id, item_id FROM known",
+                                 users="SELECT user_id, features FROM user_vectors")}),
+u AS (SELECT user_id, count(*) AS n_liked FROM liked
+      WHERE user_id IN (SELECT user_id FROM user_vectors) GROUP BY user_id),
+h AS (SELECT user_id, count(*) AS n_hits, sum(1 / log2(position + 1)) AS gain
+      FROM lists JOIN liked USING (user_id, item_id) GROUP BY user_id)
+SELECT count(*) AS n_users, avg(coalesce(n_hits, 0) / 25) AS precision,
+       avg(coalesce(n_hits, 0) / n_liked) AS recall,
+       avg(coalesce(gain, 0) / (SELECT sum(1 / log2(p + 1)) FROM range(1, 26) t(p) WHERE p <= n_liked)) AS ndcg
+FROM u LEFT JOIN h USING (user_id)
+"""
+
+
+def similar_titles(spark: SparkSession, data_dir: str, k: int = 25, min_ratings: int = 25) -> DataFrame:
+    """For every title, the ``k`` well-supported titles whose saved vectors point most nearly the same way."""
+    catalog = tables.movie_titles(spark, data_dir)
+    length = F.sqrt(dot("features", "features", SAVED_RANK))
+    unit = (tables.item_vectors(spark, data_dir).join(catalog.select("item_id").distinct(), "item_id", "left_semi")
+            .withColumn("length", length).where("length > 0")
+            .select("item_id", F.transform("features", lambda x: x.cast("double") / F.col("length")).alias("features")))
+    support = supported_titles(tables.usable_ratings(spark, data_dir), catalog, min_ratings)
+    n = catalog.count()
+    top = rec.blocked_top_k(
+        unit.select(F.col("item_id").alias("user_id"), "features", F.array("item_id").alias("rated")),
+        unit.join(support.select("item_id"), "item_id", "left_semi"), k, n, n, decimals=9)
+    named = catalog.select(F.col("item_id").alias("similar_item_id"), F.col("title").alias("similar_title"))
+    return top.select(F.col("user_id").alias("item_id"), F.col("position").cast("int").alias("position"),
+                      F.col("item_id").alias("similar_item_id"), F.col("prediction").alias("similarity")).join(
+        named, "similar_item_id").select("item_id", "position", "similar_item_id", "similar_title", "similarity")
+
+
+SIMILAR_TITLES_SQL = """
+WITH v AS (
+  SELECT t.item_id, t.title, CAST(i.features AS DOUBLE[]) AS f FROM movie_titles t JOIN item_vectors i USING (item_id)
+  WHERE list_dot_product(CAST(i.features AS DOUBLE[]), CAST(i.features AS DOUBLE[])) > 0),
+n AS (SELECT item_id FROM movie_ratings WHERE rating BETWEEN 1 AND 5 GROUP BY item_id HAVING count(*) >= 25),
+s AS (
+  SELECT a.item_id, b.item_id AS similar_item_id, b.title AS similar_title,
+         round(list_dot_product(a.f, b.f) / (sqrt(list_dot_product(a.f, a.f)) * sqrt(list_dot_product(b.f, b.f))), 9)
+           AS similarity
+  FROM v a JOIN v b ON a.item_id <> b.item_id WHERE b.item_id IN (SELECT item_id FROM n)),
+r AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, similar_item_id) AS p FROM s)
+SELECT item_id, CAST(p AS INTEGER) AS position, similar_item_id, similar_title, similarity FROM r WHERE p <= 25
+"""
+
+
 def unrated_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog titles each subscriber to be served has not rated anywhere."""
     new = tables.new_user_ratings(spark, data_dir)

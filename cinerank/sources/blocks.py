@@ -88,6 +88,15 @@ def read_text_lines(spark: SparkSession, root: str, glob: str | None = None,
         "line")
 
 
+def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the rating files below ``root``; ``file_name`` is the path below it."""
+    lines = read_text_lines(spark, root, name_contains=RATING_FILE_MARK)
+    folder = root.rstrip("/").split("://")[-1].removeprefix("file:") + "/"
+    decoded = F.url_decode(F.replace(F.col("file_name"), F.lit("+"), F.lit("%2B")))
+    return lines.withColumn("file_name", F.substring(
+        decoded, F.instr(decoded, folder) + F.lit(len(folder)), F.length(decoded)))
+
+
 def _classify(lines: DataFrame, body_re: str) -> DataFrame:
     """Add ``text`` (CR dropped), ``is_blank``, ``hdr_item`` (item of a header line)."""
     text = strip_cr("line")

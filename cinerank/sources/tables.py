@@ -67,6 +67,12 @@ def user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("user_id").cast("bigint"), F.col("features"))
 
 
+def new_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved model, side of the subscribers to be served: ``user_id, features``."""
+    return read_table(spark, data_dir, "new_user_vectors").select(
+        F.col("user_id").cast("bigint"), F.col("features"))
+
+
 def item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved model, title side: ``item_id, features``."""
     return read_table(spark, data_dir, "item_vectors").select(

@@ -15,6 +15,7 @@ from cinerank.operators import evaluation as ev
 from cinerank.operators import recommend as rec
 from cinerank.operators import scoring, splits, stats
 from cinerank.operators.foldin import fold_in_users
+from cinerank.plans import deliveries, quality
 from cinerank.plans.deliveries import merge_latest
 from cinerank.sources import blocks, csv_io
 
@@ -176,6 +177,31 @@ def test_unrated_candidates_exclude_rows_in_either_table(spark):
     assert got == [(0, 1), (0, 3), (9, 2), (9, 3), (9, 4)]
 
 
+def test_unrated_candidates_do_not_depend_on_blocks(spark):
+    catalog = spark.createDataFrame([(i, f"t{i}") for i in range(30)], "item_id long, title string")
+    new = spark.createDataFrame([(u, u % 30, 5) for u in range(40)], "user_id long, item_id long, rating int")
+    got = [tuple(r) for r in rec.unrated_candidates(new, catalog, new, items_per_block=7, users_per_block=9).collect()]
+    assert sorted(got) == [(u, i) for u in range(40) for i in range(30) if i != u % 30]
+
+
+def test_deliveries_merged_in_turn_match_a_replay(spark, sf0001, tmp_path):
+    log = deliveries.merge_deliveries_in_turn(spark, sf0001, str(tmp_path / "turn")).collect()
+    now = {(r.user_id, r.item_id): (r.rated_on, r.rating) for r in quality.dedupe_latest_ratings(spark, sf0001).collect()}
+    clean = deliveries.clean_rating_dumps(spark, sf0001).select("file_name", "line_no", "user_id", "item_id", "rated_on", "rating").collect()
+    for row in log:
+        mine = sorted((r for r in clean if r.file_name == row.file_name), key=lambda r: (r.rated_on, r.line_no))
+        pairs = {(r.user_id, r.item_id): (r.rated_on, r.rating) for r in mine}
+        kinds = dict.fromkeys(("new", "same", "changed", "stale"), 0)
+        for pair, new in pairs.items():
+            old = now.get(pair)
+            stale = old is not None and old[0] is not None and new[0] < old[0]
+            kinds["new" if old is None else "stale" if stale else "same" if old == new else "changed"] += 1
+            now[pair] = old if stale else new
+        assert tuple(row) == (row.file_name, len(mine), *kinds.values(), len(now))
+    merged = {tuple(r) for r in deliveries.upsert_dump_ratings(spark, sf0001).drop("origin").collect()}
+    assert merged == {(*pair, rating, day) for pair, (day, rating) in now.items()}
+
+
 def test_top_k_breaks_ties_on_item_id(spark):
     df = spark.createDataFrame([(0, 3, 4.0), (0, 1, 4.0), (0, 2, 4.5)],
                                "user_id long, item_id long, prediction double")

@@ -37,7 +37,7 @@ def test_user_vectors_solve_the_regularised_least_squares(fitted):
     for r in rows.collect():
         by_user.setdefault(r.user_id, []).append((r.item_id, float(r.rating)))
     worst = 0.0
-    for uid in list(by_user)[:200]:
+    for uid in by_user:
         v = np.array([items[i] for i, _ in by_user[uid]])
         y = np.array([s for _, s in by_user[uid]])
         u = np.linalg.solve(v.T @ v + 0.1 * len(y) * np.eye(4), v.T @ y)
@@ -80,6 +80,37 @@ def test_recommendations_exclude_rated_and_unsupported_titles(spark, sf0001):
         assert all(a[1] >= b[1] for a, b in zip(mine, mine[1:]))
 
 
+def test_evaluations_beat_the_train_mean_and_agree_with_the_report(spark, sf001):
+    usable = tables.usable_ratings(spark, sf001)
+    test = learning.evaluate_test_rmse(spark, sf001).first()
+    holdout = learning.evaluate_holdout_rmse(spark, sf001).first()
+    baseline = {r["split"]: r["rmse"] for r in global_mean_rmse(split_three_way(usable)).collect()}
+    assert test.rmse < baseline["test"] and 0 < test.n_scored <= test.n_test
+    assert holdout.rmse < baseline["test"] and holdout.n_train + holdout.n_test == usable.count()
+    report = {r.metric: r.value for r in learning.learning_run_report(spark, sf001).collect()}
+    errors = {rank: report[f"rmse_rank_{rank}"] for rank in learning.RANKS}
+    assert report["best_rank"] == min(errors, key=errors.get) and report["fit_seconds"] > 0
+    assert report["n_ratings"] == usable.count() and report["n_items"] == tables.movie_titles(spark, sf001).count()
+    if report["best_rank"] == test["rank"]:
+        assert report["test_rmse"] == pytest.approx(test.rmse) and report["holdout_rmse"] == pytest.approx(holdout.rmse)
+
+
+def test_from_text_files_to_recommendations(spark, tmp_path):
+    """Made-up deliveries: 40 subscribers, 12 titles, one malformed line."""
+    (tmp_path / "in" / "day 1").mkdir(parents=True)
+    lines = [x for i in range(1, 13) for x in [f"{i}:"] + [f"{u},{1 + (u * i) % 5},2005-01-02" for u in range(1, 41)]]
+    (tmp_path / "in" / "day 1" / "combined_data_1.txt").write_text("\n".join(lines + ["what?"]) + "\n")
+    (tmp_path / "in" / "readme.txt").write_text("not ratings\n")
+    (tmp_path / "new.txt").write_text("900,1,5\n900,2,1\n")
+    catalog = spark.createDataFrame([(i, f"t{i}") for i in range(1, 12)], "item_id long, title string")
+    rows = learning.recommend_from_files(spark, str(tmp_path / "in"), str(tmp_path / "new.txt"), catalog, ranks=(2, 3),
+                                         out_dir=str(tmp_path / "out")).collect()
+    assert sorted(r.item_id for r in rows) == list(range(3, 12)) and {r.user_id for r in rows} == {900}
+    assert len({r["rank"] for r in rows}) == 1 and {r.n_ratings for r in rows} == {40}
+    bad = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
+    assert [(r.file_name, r.line_no) for r in bad] == [("day 1/combined_data_1.txt", len(lines) + 1)]
+
+
 def test_approximate_distinct_counts_stay_within_bounds(spark, sf001):
     usable = tables.usable_ratings(spark, sf001)
     exact = {r.item_id: r.n for r in usable.groupBy("item_id").agg(

@@ -18,7 +18,7 @@ from cinerank.operators import recommend as rec
 from cinerank.operators import scoring
 from cinerank.operators.foldin import fold_in_users
 from cinerank.operators.quality import LATE_AFTER_DAYS
-from cinerank.sources import blocks
+from cinerank.sources import blocks, sinks
 
 BATCH_COL = "batch_id"
 
@@ -144,29 +144,31 @@ def start_stream_dedupe_latest(spark: SparkSession, landing: str, out_dir: str,
                                files_per_batch: int = 1) -> StreamingQuery:
     """Current rating per (user, item) as a streaming upsert.
 
-    State keeps the best ordering key per pair (latest ``rated_on``, null
-    oldest, then ``loaded_at``, then stars), so a late row with an older date
-    never replaces a newer one.  Update mode emits only changed pairs; each
-    batch's changes land under their batch id and :func:`read_current_ratings`
-    takes, per pair, the newest change.  For large key spaces configure the
-    RocksDB state store provider.
+    Each batch is merged into the newest version of the table ``out_dir/current`` and
+    committed as the next one, so the table has one row per pair at any time.  The
+    latest ``rated_on`` wins (null oldest), then ``loaded_at``, then stars, so a late row
+    never replaces a newer one.  A replayed batch starts from the version before its
+    own.  Every batch rewrites the table: take many files per batch when it is large.
     """
     rows = _stream(spark, landing, schemas.MOVIE_RATINGS, files_per_batch)
-    agg = rows.where(valid_rating("rating")).groupBy("user_id", "item_id").agg(
-        F.max(ordering_key()).alias("best"))
-    changes = agg.select("user_id", "item_id", F.col("best.rating").alias("rating"),
-                         F.when(F.col("best.has_date"), F.col("best.rated_on")).alias("rated_on"),
-                         F.col("best").alias("best"))
-    return _start(changes, checkpoint, _snapshot_handler(f"{out_dir}/changes"), available_now,
-                  output_mode="update")
+    table = f"{out_dir}/current"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        earlier = [v for v in sinks.committed_versions(spark, table) if v <= batch_id]
+        known = batch.where(valid_rating("rating")).select("user_id", "item_id", "rating", "rated_on", "loaded_at")
+        if earlier:
+            known = known.unionByName(spark.read.parquet(sinks.version_path(table, earlier[-1])))
+        best = known.groupBy("user_id", "item_id").agg(F.max(ordering_key()).alias("best"))
+        sinks.write_table(best.select(
+            "user_id", "item_id", "best.rating", F.when(F.col("best.has_date"), F.col("best.rated_on")).alias("rated_on"),
+            "best.loaded_at"), sinks.version_path(table, batch_id + 1))
+
+    return _start(rows, checkpoint, handle, available_now)
 
 
 def read_current_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per pair, the newest change: ``user_id, item_id, rating, rated_on``."""
-    changes = _read_batches(spark, f"{out_dir}/changes")
-    newest = changes.groupBy("user_id", "item_id").agg(
-        F.max_by(F.struct("rating", "rated_on"), F.col(BATCH_COL)).alias("cur"))
-    return newest.select("user_id", "item_id", "cur.rating", "cur.rated_on")
+    """The newest version of the table: ``user_id, item_id, rating, rated_on``."""
+    return sinks.read_latest(spark, f"{out_dir}/current").select("user_id", "item_id", "rating", "rated_on")
 
 
 # Scoring request files as they arrive.

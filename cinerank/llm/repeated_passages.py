@@ -182,9 +182,10 @@ def repeated_ranges(texts: DataFrame, together: int = TOGETHER) -> DataFrame:
     """
     found = stored(anchor_table(texts), "anchors")
     often = stored(found.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
-    kinds = stored(found.join(often, "anchor").groupBy("anchor", "around").agg(
+    again = stored(found.join(often, "anchor"), "repeated-places")
+    kinds = stored(again.groupBy("anchor", "around").agg(
         F.count("*").alias("n"), F.min(F.struct("text_key", "doc_id", "place")).alias("copy")), "surroundings")
-    whole = found.join(kinds.where("n > 1").select("anchor", "around"), ["anchor", "around"]).select(
+    whole = again.join(kinds.where("n > 1").select("anchor", "around"), ["anchor", "around"]).select(
         "text_key", F.greatest(F.col("place") - REACH, F.lit(0)).alias("start"), (F.col("place") + LENGTH).alias("end"))
 
     differing = stored(kinds.groupBy("anchor").agg(F.count("*").alias("n_kinds")).where("n_kinds > 1"), "differing-anchors")

@@ -5,10 +5,13 @@ predicts the word's class; the word's share of its class, counted over the whole
 corpus, completes its probability.  A document's score is the sum of the
 log-probabilities of all its words.
 
+Every different word has its own count, in a table that grows with the corpus.
+Tasks hold the counts of common words only, whose number is bounded; those of all
+other words are joined to the documents that have them.
+
 Training covers every document.  Each task starts from the same weights and
 learns from all words of its partition; the results are averaged, weighted by
-words, and the counts added up.  What is gathered therefore grows with the
-corpus, while the model and what any one task holds stay small.
+words.
 """
 
 from __future__ import annotations
@@ -21,38 +24,38 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinerank.llm.storage import stored
 from cinerank.llm.textblocks import ASCII_LOWER, RunHashes, long_array, text_blocks, text_bytes, words
 from cinerank.sources.tables import read_table
 
 REACH = 2
 CONTEXT_WORDS = 2_048
-OUTPUT_WORDS = 1 << 15
 CLASSES = 32
 HIDDEN = 16
 BATCH = 4_096
 RATE = 0.1
 CHUNK = 8_192
 SPREAD = 16
+COMMON_SHARE = 1 / (1 << 21)  # so at most 2**21 words are common
 
 _SIDES = np.array([*range(-REACH, 0), *range(1, REACH + 1)])
 
 
 @dataclass
 class WindowModel:
-    """Network weights, and corpus counts of hashed words."""
+    """Network weights."""
 
     embedding: np.ndarray  # context words (the last row stands for a place outside the text) x hidden
     side: np.ndarray  # window places x hidden
     output: np.ndarray  # hidden x classes
     bias: np.ndarray
-    counts: np.ndarray
 
     @classmethod
     def start(cls) -> "WindowModel":
         rng = np.random.default_rng(11)
         return cls(rng.normal(0, 0.1, (CONTEXT_WORDS + 1, HIDDEN)).astype(np.float32),
                    np.ones((2 * REACH, HIDDEN), np.float32),
-                   np.zeros((HIDDEN, CLASSES), np.float32), np.zeros(CLASSES, np.float32), np.zeros(OUTPUT_WORDS))
+                   np.zeros((HIDDEN, CLASSES), np.float32), np.zeros(CLASSES, np.float32))
 
     def flat(self) -> np.ndarray:
         return np.concatenate([getattr(self, f.name).ravel() for f in fields(self)]).astype(np.float64)
@@ -75,14 +78,24 @@ class WindowModel:
         chance /= (chance @ np.ones(CLASSES, np.float32))[:, None]
         return seen, hidden, chance
 
-    def word_share(self) -> np.ndarray:
-        """Log of each hashed word's share of its class, with one more count for every word."""
-        counts = self.counts.reshape(CLASSES, -1) + 1
-        return np.log(counts / counts.sum(1, keepdims=True)).ravel()
+    def log_probability(self, context: np.ndarray, kind: np.ndarray) -> np.ndarray:
+        return np.log(np.maximum(self.forward(context)[2][np.arange(len(kind)), kind], 1e-30))
+
+
+@dataclass
+class WordCounts:
+    """How often a corpus has each word; one more is counted for every word and for one never met."""
+
+    table: DataFrame  # word, n
+    common: np.ndarray  # the common words, sorted
+    times: np.ndarray
+    totals: np.ndarray  # per class
+
 
-    def log_probability(self, context: np.ndarray, word: np.ndarray, share: np.ndarray) -> np.ndarray:
-        chance = self.forward(context)[2][np.arange(len(word)), word // (OUTPUT_WORDS // CLASSES)]
-        return np.log(np.maximum(chance, 1e-30)) + share[word]
+@dataclass
+class LikelihoodModel:
+    network: WindowModel
+    counts: WordCounts
 
 
 class Trainer:
@@ -95,10 +108,10 @@ class Trainer:
     def _weights(self) -> list[np.ndarray]:
         return [self.model.embedding, self.model.side, self.model.output, self.model.bias]
 
-    def step(self, context: np.ndarray, word: np.ndarray) -> None:
-        m, n = self.model, len(word)
+    def step(self, context: np.ndarray, kind: np.ndarray) -> None:
+        m, n = self.model, len(kind)
         seen, hidden, slope = m.forward(context)
-        slope[np.arange(n), word // (OUTPUT_WORDS // CLASSES)] -= 1
+        slope[np.arange(n), kind] -= 1
         slope /= n
         inner = (slope @ m.output.T) * (1 - hidden**2)
         embedding = np.zeros(m.embedding.size)
@@ -114,11 +127,11 @@ class Trainer:
 
 
 def masked_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, window of context words and hashed word, for every word of a column of texts."""
+    """Row, window of context words and 64-bit hash, for every word of a column of texts."""
     data, offsets = text_bytes(column)
     starts, ends, rows = words(data, offsets)
     hashes = RunHashes(ASCII_LOWER[data])(starts, ends)
-    word = (hashes % np.uint64(OUTPUT_WORDS)).astype(np.int64)
+    word = hashes.view(np.int64)
     seen = np.append((hashes >> np.uint64(40)) % np.uint64(CONTEXT_WORDS), CONTEXT_WORDS).astype(np.int64)
     at = np.arange(len(word))[:, None] + _SIDES
     inside = (at >= 0) & (at < len(word))
@@ -127,6 +140,29 @@ def masked_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, np.where(inside, seen[at], CONTEXT_WORDS), word
 
 
+def word_class(word: np.ndarray) -> np.ndarray:
+    return word & (CLASSES - 1)
+
+
+def count_words(documents: DataFrame) -> WordCounts:
+    """Count every different word of ``text``, by its 64-bit hash."""
+    def count(batches):
+        for block in text_blocks(batches):
+            data, offsets = text_bytes(block.column("text"))
+            starts, ends, _ = words(data, offsets)
+            word, n = np.unique(RunHashes(ASCII_LOWER[data])(starts, ends).view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([long_array(word), long_array(n)], ["word", "n"])
+
+    table = stored(documents.select(F.col("text").cast("string")).mapInArrow(count, "word long, n long").groupBy(
+        "word").agg(F.sum("n").alias("n")), "word-counts")
+    classes = table.groupBy(F.col("word").bitwiseAND(F.lit(CLASSES - 1)).alias("kind")).agg(
+        F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
+    totals = np.ones(CLASSES)
+    totals[classes["kind"].to_numpy(np.int64)] += (classes["n"] + classes["words"]).to_numpy(np.float64)
+    common = table.where(F.col("n") >= float(classes["n"].sum()) * COMMON_SHARE).toPandas().sort_values("word")
+    return WordCounts(table, common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64), totals)
+
+
 def _add_up(parts: DataFrame, *keys: str) -> DataFrame:
     """Sum the arrays of each chunk, one running sum per chunk a task holds."""
     def add(batches):
@@ -143,22 +179,21 @@ def _add_up(parts: DataFrame, *keys: str) -> DataFrame:
     return parts.repartition(*keys).mapInArrow(add, parts.schema)
 
 
-def train_model(documents: DataFrame) -> WindowModel:
+def train_network(documents: DataFrame) -> WindowModel:
     """Learn from every word of ``text``; a corpus without words gives the starting weights."""
     def learn(batches):
         part = TaskContext.get().partitionId()
         trainer, rng, n = Trainer(WindowModel.start()), np.random.default_rng(part), 0
         for block in text_blocks(batches):
             _, context, word = masked_words(block.column("text"))
-            trainer.model.counts += np.bincount(word, minlength=OUTPUT_WORDS)
+            kind = word_class(word)
             n += len(word)
             order = rng.permutation(len(word))
             for a in range(0, len(order), BATCH):
-                trainer.step(context[order[a:a + BATCH]], word[order[a:a + BATCH]])
+                trainer.step(context[order[a:a + BATCH]], kind[order[a:a + BATCH]])
         if not n:
             return
-        values = trainer.model.flat()
-        values[:-OUTPUT_WORDS] *= n
+        values = np.append(trainer.model.flat() * n, n)
         chunks = [values[a:a + CHUNK] for a in range(0, len(values), CHUNK)]
         yield pa.RecordBatch.from_pydict(
             {"chunk": pa.array(range(len(chunks)), pa.int32()),
@@ -171,32 +206,53 @@ def train_model(documents: DataFrame) -> WindowModel:
     if not len(total):
         return WindowModel.start()
     values = np.concatenate(list(total["weights"]))
-    values[:-OUTPUT_WORDS] /= values[-OUTPUT_WORDS:].sum()
-    return WindowModel.from_flat(values)
+    return WindowModel.from_flat(values[:-1] / values[-1])
+
 
+def train_model(documents: DataFrame) -> LikelihoodModel:
+    """Count the words of ``text`` and learn from every one of them."""
+    return LikelihoodModel(train_network(documents), count_words(documents))
 
-def score_documents(documents: DataFrame, model: WindowModel) -> DataFrame:
+
+def score_documents(documents: DataFrame, model: LikelihoodModel) -> DataFrame:
     """``doc_id, n_words, log_likelihood, mean_log_likelihood`` for every row.
 
     A text without words has likelihood 0 and a null mean.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    counts = model.counts
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (model.network, counts.common, np.log(counts.times + 1), np.log(counts.totals)))
 
     def score(batches):
-        share = shared.value.word_share()
+        network, common, log_times, log_totals = shared.value
+        first = TaskContext.get().partitionId() << 40
         for block in text_blocks(batches):
             rows, context, word = masked_words(block.column("text"))
+            kind = word_class(word)
             chance = np.concatenate([np.zeros(0), *(
-                shared.value.log_probability(context[a:a + BATCH], word[a:a + BATCH], share)
-                for a in range(0, len(word), BATCH))])
+                network.log_probability(context[a:a + BATCH], kind[a:a + BATCH])
+                for a in range(0, len(word), BATCH))]) - log_totals[kind]
+            at = np.searchsorted(common, word)
+            known = np.append(common, 0)[at] == word
+            known &= at < len(common)
+            chance[known] += log_times[at[known]]
             n = np.bincount(rows, minlength=block.num_rows)
-            total = np.bincount(rows, chance, block.num_rows).astype(np.float64)
-            mean = pa.array(total / np.maximum(n, 1), mask=n == 0)
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), long_array(n), pa.array(total), mean],
-                                             ["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])
-
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        score, "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double")
+            ends = np.append(0, np.cumsum(np.bincount(rows[~known], minlength=block.num_rows)))
+            rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), long_array(word[~known]))
+            yield pa.RecordBatch.from_arrays(
+                [long_array(first + np.arange(block.num_rows)), block.column("doc_id"), long_array(n),
+                 pa.array(np.bincount(rows, chance, block.num_rows).astype(np.float64)), rare],
+                ["row", "doc_id", "n_words", "partial", "rare"])
+            first += block.num_rows
+
+    scored = stored(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        score, "row long, doc_id long, n_words long, partial double, rare array<long>"), "partial-likelihoods")
+    rest = scored.select("row", F.explode("rare").alias("word")).join(counts.table, "word", "left").groupBy("row").agg(
+        F.sum(F.log(F.coalesce("n", F.lit(0)) + 1)).alias("rest"))
+    total = F.col("partial") + F.coalesce("rest", F.lit(0.0))
+    return scored.drop("rare").join(rest, "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"),
+        F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood"))
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -204,3 +204,19 @@ def test_likelihood_prefers_the_order_it_learned(spark, empty):
     mean = {r.doc_id: r.mean_log_likelihood for r in pseudo_likelihood.score_documents(tried, model).collect()}
     assert mean[1] is None and all(mean[0] > mean[2 + i] + 0.5 for i in range(5))
     assert pseudo_likelihood.score_documents(empty, pseudo_likelihood.train_model(empty)).count() == 0
+
+
+def test_likelihood_counts_every_word_by_itself(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "COMMON_SHARE", 1 / 1000)
+    rows = [(i, " ".join(f"w{j}" for j in range(1000 * i, 1000 * i + 1000)), "s", 0) for i in range(100)]
+    rows += [(100, "often " * 5000 + "W7", "s", 0), (101, None, "s", 0)]
+    counts = pseudo_likelihood.count_words(spark.createDataFrame(rows, SCHEMA))
+    assert Counter(r.n for r in counts.table.collect()) == {1: 99_999, 2: 1, 5000: 1}
+    assert counts.times.tolist() == [5000] and counts.totals.sum() == 105_001 + 100_001 + pseudo_likelihood.CLASSES
+    model = pseudo_likelihood.LikelihoodModel(pseudo_likelihood.WindowModel.start(), counts)
+    tried = [(0, "often", "s", 0), (1, "w7", "s", 0), (2, "w8", "s", 0), (3, "unmet", "s", 0), (3, "w8 w7 w8", "s", 0)]
+    scores = pseudo_likelihood.score_documents(spark.createDataFrame(tried, SCHEMA), model).collect()
+    _, _, word = pseudo_likelihood.masked_words(pa.array([t[1] for t in tried]))
+    share = np.log(np.array([5001, 3, 2, 1, 2, 3, 2]) / counts.totals[pseudo_likelihood.word_class(word)] / 32)
+    want = [*share[:4], share[4:].sum()]
+    assert sorted(r.log_likelihood for r in scores) == pytest.approx(sorted(want), abs=1e-4)

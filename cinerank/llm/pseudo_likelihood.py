@@ -1,9 +1,11 @@
 """Masked pseudo-likelihood: how well a text's own surroundings predict each of its words.
 
 A small network sees the words within a window on both sides of a hidden word and
-predicts the word's class; the word's share of its class, counted over the whole
-corpus, completes its probability.  A document's score is the sum of the
-log-probabilities of all its words.
+predicts the word in three choices among 32, each made from those surroundings:
+its class, a group of that class and one of the group's outputs.  Frequent words
+have an output each.  The others share outputs, and a word's share of its output,
+counted over the whole corpus, completes its probability.  A document's score is
+the sum of the log-probabilities of all its words.
 
 Every different word has its own count, in a table that grows with the corpus.
 Tasks hold the counts of common words only, whose number is bounded; those of all
@@ -31,9 +33,12 @@ from cinerank.sources.tables import read_table
 REACH = 2
 CONTEXT_WORDS = 2_048
 CLASSES = 32
+OUTPUTS = CLASSES**3
 HIDDEN = 16
 BATCH = 4_096
+STEP = 256
 RATE = 0.1
+WITHIN_RATE = 0.3
 CHUNK = 8_192
 SPREAD = 16
 COMMON_SHARE = 1 / (1 << 21)  # so at most 2**21 words are common
@@ -49,13 +54,15 @@ class WindowModel:
     side: np.ndarray  # window places x hidden
     output: np.ndarray  # hidden x classes
     bias: np.ndarray
+    within: np.ndarray  # classes and their groups x hidden x choices
 
     @classmethod
     def start(cls) -> "WindowModel":
         rng = np.random.default_rng(11)
         return cls(rng.normal(0, 0.1, (CONTEXT_WORDS + 1, HIDDEN)).astype(np.float32),
                    np.ones((2 * REACH, HIDDEN), np.float32),
-                   np.zeros((HIDDEN, CLASSES), np.float32), np.zeros(CLASSES, np.float32))
+                   np.zeros((HIDDEN, CLASSES), np.float32), np.zeros(CLASSES, np.float32),
+                   np.zeros((CLASSES + CLASSES**2, HIDDEN, CLASSES), np.float32))
 
     def flat(self) -> np.ndarray:
         return np.concatenate([getattr(self, f.name).ravel() for f in fields(self)]).astype(np.float64)
@@ -78,8 +85,40 @@ class WindowModel:
         chance /= (chance @ np.ones(CLASSES, np.float32))[:, None]
         return seen, hidden, chance
 
-    def log_probability(self, context: np.ndarray, kind: np.ndarray) -> np.ndarray:
-        return np.log(np.maximum(self.forward(context)[2][np.arange(len(kind)), kind], 1e-30))
+    def choose(self, hidden: np.ndarray, output: np.ndarray, prior: np.ndarray,
+               squares: np.ndarray | None = None) -> np.ndarray:
+        """Log-probability of each word's output within its class; learns from the words if given ``squares``."""
+        chance, ones = np.zeros(len(output), np.float32), np.ones(CLASSES, np.float32)
+        step = BATCH if squares is None else STEP
+        for node, pick in ((output // CLASSES**2, output // CLASSES % CLASSES),
+                           (output // CLASSES + CLASSES, output % CLASSES)):
+            order = np.argsort(node.astype(np.int16), kind="stable")
+            node, pick, inputs, found = node[order], pick[order], hidden[order], np.zeros(len(order), np.float32)
+            edges = np.append(np.flatnonzero(np.diff(node, prepend=-1)), len(node)).tolist()
+            for first, last in zip(edges, edges[1:]):
+                k = node[first]
+                for a in range(first, last, step):
+                    b = min(a + step, last)
+                    odds = inputs[a:b] @ self.within[k] + prior[k]
+                    np.exp(np.minimum(odds, 60, out=odds), out=odds)
+                    odds /= (odds @ ones)[:, None]
+                    at = np.arange(b - a), pick[a:b]
+                    found[a:b] = odds[at]
+                    if squares is not None:
+                        odds[at] -= 1
+                        gradient = inputs[a:b].T @ odds
+                        squares[k] += gradient**2
+                        self.within[k] -= WITHIN_RATE * gradient / np.sqrt(squares[k])
+            chance[order] += np.log(np.maximum(found, 1e-30))
+        return chance
+
+    def log_probability(self, context: np.ndarray, output: np.ndarray, prior: np.ndarray) -> np.ndarray:
+        """Log-probability of each hidden word's output."""
+        hidden, chance = np.zeros((len(output), HIDDEN), np.float32), np.zeros(len(output))
+        for a in range(0, len(output), BATCH):
+            _, hidden[a:a + BATCH], classes = self.forward(context[a:a + BATCH])
+            chance[a:a + BATCH] = classes[np.arange(len(classes)), output[a:a + BATCH] // CLASSES**2]
+        return np.log(np.maximum(chance, 1e-30)) + self.choose(hidden, output, prior)
 
 
 @dataclass
@@ -89,7 +128,14 @@ class WordCounts:
     table: DataFrame  # word, n
     common: np.ndarray  # the common words, sorted
     times: np.ndarray
-    totals: np.ndarray  # per class
+    frequent: np.ndarray  # those with an output of their own, sorted
+    totals: np.ndarray  # per output
+
+    def prior(self) -> np.ndarray:
+        """Log shares of the choices within each class and each group."""
+        groups = self.totals.reshape(-1, CLASSES)
+        counts = np.concatenate([groups.sum(1).reshape(-1, CLASSES), groups])
+        return np.log(np.maximum(counts / counts.sum(1, keepdims=True), 1e-20)).astype(np.float32)
 
 
 @dataclass
@@ -104,11 +150,13 @@ class Trainer:
     def __init__(self, model: WindowModel):
         self.model = model
         self.squares = [np.full(w.shape, 1e-6, np.float32) for w in self._weights()]
+        self.within_squares = np.ones_like(model.within)
 
     def _weights(self) -> list[np.ndarray]:
         return [self.model.embedding, self.model.side, self.model.output, self.model.bias]
 
-    def step(self, context: np.ndarray, kind: np.ndarray) -> None:
+    def step(self, context: np.ndarray, kind: np.ndarray) -> np.ndarray:
+        """Learn the words' classes; returns the hidden layer."""
         m, n = self.model, len(kind)
         seen, hidden, slope = m.forward(context)
         slope[np.arange(n), kind] -= 1
@@ -124,6 +172,13 @@ class Trainer:
         for weight, gradient, square in zip(self._weights(), gradients, self.squares):
             square += gradient**2
             weight -= RATE * gradient / np.sqrt(square)
+        return hidden
+
+    def learn(self, context: np.ndarray, output: np.ndarray, prior: np.ndarray) -> None:
+        hidden = [self.step(context[a:a + BATCH], output[a:a + BATCH] // CLASSES**2)
+                  for a in range(0, len(output), BATCH)]
+        if hidden:
+            self.model.choose(np.concatenate(hidden), output, prior, self.within_squares)
 
 
 def masked_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,8 +195,17 @@ def masked_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, np.where(inside, seen[at], CONTEXT_WORDS), word
 
 
-def word_class(word: np.ndarray) -> np.ndarray:
-    return word & (CLASSES - 1)
+def find_words(known: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words are in the sorted array ``known``, and their places there."""
+    at = np.searchsorted(known, word)
+    return (np.append(known, 0)[at] == word) & (at < len(known)), at
+
+
+def word_output(word: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Even outputs belong to one frequent word each, odd ones are shared by the other words."""
+    half = OUTPUTS // 2
+    own, at = find_words(frequent, word)
+    return np.where(own, at * (half // max(len(frequent), 1)) * 2, (word & (half - 1)) * 2 + 1)
 
 
 def count_words(documents: DataFrame) -> WordCounts:
@@ -155,12 +219,17 @@ def count_words(documents: DataFrame) -> WordCounts:
 
     table = stored(documents.select(F.col("text").cast("string")).mapInArrow(count, "word long, n long").groupBy(
         "word").agg(F.sum("n").alias("n")), "word-counts")
-    classes = table.groupBy(F.col("word").bitwiseAND(F.lit(CLASSES - 1)).alias("kind")).agg(
-        F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
-    totals = np.ones(CLASSES)
-    totals[classes["kind"].to_numpy(np.int64)] += (classes["n"] + classes["words"]).to_numpy(np.float64)
-    common = table.where(F.col("n") >= float(classes["n"].sum()) * COMMON_SHARE).toPandas().sort_values("word")
-    return WordCounts(table, common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64), totals)
+    half = OUTPUTS // 2
+    total = float(table.agg(F.sum("n")).first()[0] or 0)
+    common = table.where(F.col("n") >= total * COMMON_SHARE).toPandas().sort_values("word")
+    word, times = common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
+    own = times >= total / half
+    shared = table.where(F.col("n") < total / half).groupBy(F.col("word").bitwiseAND(F.lit(half - 1)).alias("k")).agg(
+        (F.sum("n") + F.count("*")).alias("n")).toPandas()
+    totals = np.tile([0.0, 1.0], half)
+    totals[shared["k"].to_numpy(np.int64) * 2 + 1] += shared["n"].to_numpy(np.float64)
+    totals[word_output(word[own], word[own])] = times[own] + 1
+    return WordCounts(table, word, times, word[own], totals)
 
 
 def _add_up(parts: DataFrame, *keys: str) -> DataFrame:
@@ -179,18 +248,19 @@ def _add_up(parts: DataFrame, *keys: str) -> DataFrame:
     return parts.repartition(*keys).mapInArrow(add, parts.schema)
 
 
-def train_network(documents: DataFrame) -> WindowModel:
+def train_network(documents: DataFrame, counts: WordCounts) -> WindowModel:
     """Learn from every word of ``text``; a corpus without words gives the starting weights."""
+    shared = documents.sparkSession.sparkContext.broadcast((counts.frequent, counts.prior()))
+
     def learn(batches):
+        frequent, prior = shared.value
         part = TaskContext.get().partitionId()
         trainer, rng, n = Trainer(WindowModel.start()), np.random.default_rng(part), 0
         for block in text_blocks(batches):
             _, context, word = masked_words(block.column("text"))
-            kind = word_class(word)
             n += len(word)
             order = rng.permutation(len(word))
-            for a in range(0, len(order), BATCH):
-                trainer.step(context[order[a:a + BATCH]], kind[order[a:a + BATCH]])
+            trainer.learn(context[order], word_output(word, frequent)[order], prior)
         if not n:
             return
         values = np.append(trainer.model.flat() * n, n)
@@ -211,7 +281,8 @@ def train_network(documents: DataFrame) -> WindowModel:
 
 def train_model(documents: DataFrame) -> LikelihoodModel:
     """Count the words of ``text`` and learn from every one of them."""
-    return LikelihoodModel(train_network(documents), count_words(documents))
+    counts = count_words(documents)
+    return LikelihoodModel(train_network(documents, counts), counts)
 
 
 def score_documents(documents: DataFrame, model: LikelihoodModel) -> DataFrame:
@@ -221,20 +292,17 @@ def score_documents(documents: DataFrame, model: LikelihoodModel) -> DataFrame:
     """
     counts = model.counts
     shared = documents.sparkSession.sparkContext.broadcast(
-        (model.network, counts.common, np.log(counts.times + 1), np.log(counts.totals)))
+        (model.network, counts.common, np.log(counts.times + 1), counts.frequent, np.log(np.maximum(counts.totals, 1)),
+         counts.prior()))
 
     def score(batches):
-        network, common, log_times, log_totals = shared.value
+        network, common, log_times, frequent, log_totals, prior = shared.value
         first = TaskContext.get().partitionId() << 40
         for block in text_blocks(batches):
             rows, context, word = masked_words(block.column("text"))
-            kind = word_class(word)
-            chance = np.concatenate([np.zeros(0), *(
-                network.log_probability(context[a:a + BATCH], kind[a:a + BATCH])
-                for a in range(0, len(word), BATCH))]) - log_totals[kind]
-            at = np.searchsorted(common, word)
-            known = np.append(common, 0)[at] == word
-            known &= at < len(common)
+            output = word_output(word, frequent)
+            chance = network.log_probability(context, output, prior) - log_totals[output]
+            known, at = find_words(common, word)
             chance[known] += log_times[at[known]]
             n = np.bincount(rows, minlength=block.num_rows)
             ends = np.append(0, np.cumsum(np.bincount(rows[~known], minlength=block.num_rows)))

@@ -212,11 +212,25 @@ def test_likelihood_counts_every_word_by_itself(spark, monkeypatch):
     rows += [(100, "often " * 5000 + "W7", "s", 0), (101, None, "s", 0)]
     counts = pseudo_likelihood.count_words(spark.createDataFrame(rows, SCHEMA))
     assert Counter(r.n for r in counts.table.collect()) == {1: 99_999, 2: 1, 5000: 1}
-    assert counts.times.tolist() == [5000] and counts.totals.sum() == 105_001 + 100_001 + pseudo_likelihood.CLASSES
+    assert counts.times.tolist() == [5000] and counts.totals.sum() == 105_001 + 100_001 + pseudo_likelihood.OUTPUTS // 2
     model = pseudo_likelihood.LikelihoodModel(pseudo_likelihood.WindowModel.start(), counts)
     tried = [(0, "often", "s", 0), (1, "w7", "s", 0), (2, "w8", "s", 0), (3, "unmet", "s", 0), (3, "w8 w7 w8", "s", 0)]
     scores = pseudo_likelihood.score_documents(spark.createDataFrame(tried, SCHEMA), model).collect()
     _, _, word = pseudo_likelihood.masked_words(pa.array([t[1] for t in tried]))
-    share = np.log(np.array([5001, 3, 2, 1, 2, 3, 2]) / counts.totals[pseudo_likelihood.word_class(word)] / 32)
+    kind = pseudo_likelihood.word_output(word, counts.frequent) // 1024
+    share = np.log(np.array([5001, 3, 2, 1, 2, 3, 2]) / counts.totals.reshape(32, -1).sum(1)[kind] / 32)
     want = [*share[:4], share[4:].sum()]
     assert sorted(r.log_likelihood for r in scores) == pytest.approx(sorted(want), abs=1e-4)
+
+
+def test_surroundings_choose_between_words_of_one_class(spark):
+    rng = random.Random(5)
+    lines = [f"before{i} word{i} after{i}" for i in range(80)]
+    rows = [(i, " ".join(rng.sample(lines, 80) * 3), "s", 0) for i in range(800)]
+    model = pseudo_likelihood.train_model(spark.createDataFrame(rows, SCHEMA).coalesce(1))
+    _, context, word = pseudo_likelihood.masked_words(pa.array(lines))
+    context, output = context[1::3], pseudo_likelihood.word_output(word[1::3], model.counts.frequent)
+    pairs = [(i, j) for i in range(80) for j in range(80) if i != j and output[i] // 1024 == output[j] // 1024]
+    fitting, other = np.array(pairs).T
+    chance = [model.network.log_probability(context[fitting], output[k], model.counts.prior()) for k in (fitting, other)]
+    assert len(pairs) > 50 and (chance[0] > chance[1] + 0.5).mean() > 0.9

@@ -6,9 +6,9 @@ and lines above a ratio are dropped from its pages.  Everything is a DataFrame
 expression; texts themselves are never shuffled for the counting, only hashes of
 their lines.
 
-Copies of a page count once, and a page that would lose more than half of its
-text keeps all of it: such a page is a copy or near copy of others, which is for
-document deduplication to settle.
+Copies of a page count once, and so do pages with nearly the same lines: what
+they share is content, and which of them to keep is for document deduplication
+to settle.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from cinerank.sources.tables import read_table
 
 MAX_RATIO = 0.05
 MIN_PAGES = 5
-MAX_LOSS = 0.5
+NEAR_COPY = 8 / 9  # two pages that share this much of their lines have 0.8 of all their lines in common
 
 
 def _lines(text: Column) -> Column:
@@ -38,21 +38,40 @@ def boilerplate_lines(pages: DataFrame, site: str, text: str = "text", max_ratio
 
     A line counts when at least ``min_pages`` different pages and more than
     ``max_ratio`` of the site's different pages have it; blank lines never do.
+    Pages that consist of such lines but for a ninth are near copies: those with
+    the same smallest line hash count as one page.
     One site has at most (mean lines per page / ``max_ratio``) such lines.
     """
     page = pages.select(F.col(site).alias("site"), F.xxhash64(text).alias("page"),
                         F.array_distinct(F.transform(F.filter(_lines(F.col(text)), lambda x: F.trim(x) != ""), _key)
                                          ).alias("keys"))
     totals = page.groupBy("site").agg(F.count_distinct("page").alias("n_pages"))
-    counts = page.select("site", "page", F.explode("keys").alias("key")).distinct().groupBy("site", "key").agg(
-        F.count("*").alias("n_with")).where(F.col("n_with") >= min_pages)
-    found = counts.alias("c").join(totals.alias("t"), F.expr("c.site <=> t.site"))
-    return found.where(F.col("n_with") > max_ratio * F.col("n_pages")).groupBy(F.col("c.site").alias("site")).agg(
-        F.collect_set("key").alias("line_keys"))
-
-
-def drop_boilerplate(pages: DataFrame, boilerplate: DataFrame, site: str, text: str = "text",
-                     max_loss: float = MAX_LOSS) -> DataFrame:
+    lines = page.select("site", "page", F.size("keys").alias("n_lines"), F.explode("keys").alias("key")).distinct()
+    often = _above(lines.groupBy("site", "key").agg(F.count("*").alias("n_with")), totals, max_ratio, min_pages)
+
+    found = lines.alias("l").join(often.alias("o"), F.expr("l.site <=> o.site and l.key = o.key")).select("l.*")
+    copies = found.groupBy("site", "page").agg(
+        F.when(F.count("*") >= NEAR_COPY * F.first("n_lines"), F.min("key")).alias("like"),
+        F.collect_list("key").alias("keys"))
+    copies = stored(copies, "pages-with-frequent-lines")
+    extra = copies.where("like is not null").groupBy("site").agg(
+        (F.count("*") - F.count_distinct("like")).alias("n_extra"))
+    totals = totals.alias("t").join(extra.alias("e"), F.expr("t.site <=> e.site"), "left").select(
+        "t.site", (F.col("n_pages") - F.coalesce("n_extra", F.lit(0))).alias("n_pages"))
+    unit = F.struct(F.col("like").isNull(), F.coalesce("like", "page")).alias("unit")
+    counts = copies.select("site", unit, F.explode("keys").alias("key")).distinct().groupBy("site", "key").agg(
+        F.count("*").alias("n_with"))
+    return _above(counts, totals, max_ratio, min_pages).groupBy("site").agg(F.collect_set("key").alias("line_keys"))
+
+
+def _above(counts: DataFrame, totals: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """``site, key`` of the lines that enough pages have."""
+    return counts.where(F.col("n_with") >= min_pages).alias("c").join(
+        totals.alias("t"), F.expr("c.site <=> t.site")).where(
+        F.col("n_with") > max_ratio * F.col("n_pages")).select("c.site", "c.key")
+
+
+def drop_boilerplate(pages: DataFrame, boilerplate: DataFrame, site: str, text: str = "text") -> DataFrame:
     """Remove each site's boilerplate lines; all rows and columns stay.
 
     Adds ``n_lines`` and ``n_dropped`` (replacing columns of those names).  A null
@@ -62,11 +81,11 @@ def drop_boilerplate(pages: DataFrame, boilerplate: DataFrame, site: str, text:
     lines = _lines(F.col(text))
     kept = F.filter(lines, lambda x: ~F.array_contains(F.col("__keys"), _key(x)))
     joined = pages.join(keys, F.col(site).eqNullSafe(F.col("__site")), "left")
-    cleaned = joined.withColumn("__kept", F.when(F.col("__keys").isNotNull(), F.array_join(kept, "\n"))).withColumn(
-        "__kept", F.when(F.length("__kept") >= (1 - max_loss) * F.length(text), F.col("__kept")))
+    cleaned = joined.withColumn("__kept", F.when(F.col("__keys").isNotNull(), F.array_join(kept, "\n")))
     new_text = F.when(F.col(text).isNotNull(), F.coalesce("__kept", text))
-    return cleaned.withColumn("n_lines", F.size(lines)).withColumn(text, new_text).withColumn(
-        "n_dropped", F.col("n_lines") - F.size(_lines(F.col(text)))).drop("__site", "__keys", "__kept")
+    n_kept = F.when(F.col("__keys").isNotNull(), F.size(kept)).otherwise(F.size(lines))
+    return cleaned.withColumn("n_lines", F.size(lines)).withColumn("n_dropped", F.col("n_lines") - n_kept).withColumn(
+        text, new_text).drop("__site", "__keys", "__kept")
 
 
 def dedup_lines(pages: DataFrame, site: str, text: str = "text") -> DataFrame:

@@ -155,6 +155,18 @@ def test_boilerplate_lines_go_and_copies_stay(spark, empty):
     assert line_dedup.dedup_lines(empty, "source").count() == 0
 
 
+def test_short_pages_lose_their_template_and_near_copies_stay(spark):
+    rng = random.Random(7)
+    menu = "Home | News | Sport | Weather | Travel | Letters\nAll rights reserved by the publisher of these pages"
+    rows = [(i, f"{menu}\nshort {i}", "a", 0) for i in range(30)] + [(30, menu, "a", 0)]
+    article = [prose(rng, 12) for _ in range(20)]
+    rows += [(100 + i, "\n".join([*article[:19], f"edited {i}"]), "a", 0) for i in range(30)]
+    cleaned = {r.doc_id: r for r in line_dedup.dedup_lines(spark.createDataFrame(rows, SCHEMA), "source").collect()}
+    assert all(cleaned[i].text == f"short {i}" and cleaned[i].n_dropped == 2 for i in range(30))
+    assert cleaned[30].text == "" and cleaned[30].n_dropped == 2
+    assert all(cleaned[r[0]].text == r[1] for r in rows[31:])
+
+
 def test_url_rules_and_learned_verdicts(spark):
     urls = ["http://A.org/x", "http://example.org/es/1", "http://w.example.org/en/12", "http://b.com/fr/9?q", "x", None,
             "http://b.org", "https://casino-royal.example.net/en/1", "http://notorg/", "http://town-library.example.net/a"]

@@ -4,8 +4,9 @@ Benchmark items are cut into overlapping windows.  Two strings within an edit
 budget share many character q-grams on nearly the same diagonal (the q-gram
 lemma), so a document's q-grams that occur in the benchmark are counted per
 window and band of diagonals, bands overlap, and regions that reach the lemma's
-count are verified by a banded alignment.  Letters' case, punctuation and white
-space do not matter.
+count are verified by a banded alignment.  Items too short for that are found as
+exact runs of whole words.  Letters' case, punctuation and white space do not
+matter.
 
 The benchmark is sent to the tasks in blocks of bounded size, one pass over the
 documents per block.
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm.textblocks import RunHashes, gather_runs, long_array, text_blocks, text_bytes
+from cinerank.llm.textblocks import RunHashes, gather_runs, long_array, runs, text_blocks, text_bytes
 from cinerank.sources.tables import read_table
 
 GRAM = 10
@@ -56,17 +57,26 @@ class Benchmark:
     def __init__(self, item_ids: list, texts: list[str]):
         data, offsets = text_bytes(pa.array(texts, pa.string()))
         data, offsets, _ = plain_bytes(data, offsets)
-        starts, lengths, items = [], [], []
+        starts, lengths, items, short = [], [], [], []
         for item, a, b in zip(item_ids, offsets[:-1].tolist(), offsets[1:].tolist()):
             if b > a and data[b - 1] == 32:
                 b -= 1
             if b - a < MIN_LENGTH:
+                if a < b and data[a] == 32:
+                    a += 1
+                if a < b:
+                    short.append((a, b, item))
                 continue
             for s in sorted({*range(a, b - WINDOW + 1, WINDOW // 2), max(a, b - WINDOW)}):
                 starts.append(s)
                 lengths.append(min(WINDOW, b - s))
                 items.append(item)
-        self.items = np.array(items, np.int64)
+        first, last, short_items = np.array(short, np.int64).reshape(-1, 3).T
+        hashes = RunHashes(data)(first, last)
+        order = np.argsort(hashes, kind="stable")
+        self.short, self.short_lengths = hashes[order], np.unique(last - first)
+        self.n_windows = len(items)
+        self.items = np.array([*items, *short_items[order]], np.int64)
         self.lengths = np.array(lengths, np.int64)
         self.edits = np.maximum(1, (self.lengths * EDIT_SHARE).astype(np.int64))
         self.needed = self.lengths - GRAM + 1 - self.edits * GRAM
@@ -87,10 +97,36 @@ class Benchmark:
         self.seen[(self.grams >> np.uint64(42)).astype(np.int64)] = True
 
     def find(self, column: pa.Array) -> tuple[np.ndarray, ...]:
-        """Row, window number, edits and original byte range of every verified region."""
+        """Row, window number, edits and original byte range of every passage found."""
+        return tuple(map(np.concatenate, zip(self._find_windows(column), *self._find_short(column))))
+
+    def _find_short(self, column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+        """Exact runs of whole words, one length at a time; short items are numbered after the windows."""
+        data, offsets = text_bytes(column)
+        if not len(self.short) or not len(data):
+            return
+        plain, bounds, places = plain_bytes(data, offsets)
+        starts, ends, rows = runs(plain != 32, bounds)
+        hashes, is_end = RunHashes(plain), np.zeros(len(plain) + 1, bool)
+        is_end[ends] = True
+        for length in self.short_lengths:
+            fits = starts + length <= bounds[rows + 1]
+            at, row = starts[fits], rows[fits]
+            whole = is_end[at + length]
+            at, row = at[whole], row[whole]
+            found = hashes(at, at + length)
+            first = np.searchsorted(self.short, found)
+            count = np.searchsorted(self.short, found, "right") - first
+            item = gather_runs(np.arange(len(self.short)), first, count)
+            at, row = np.repeat(at, count), np.repeat(row, count)
+            yield (row, item + self.n_windows, np.zeros(len(row), np.int64), places[at] - offsets[row],
+                   places[at + length - 1] + 1 - offsets[row])
+
+    def _find_windows(self, column: pa.Array) -> tuple[np.ndarray, ...]:
+        """The same for every verified region of a window."""
         none = (np.zeros(0, np.int64),) * 5
         data, offsets = text_bytes(column)
-        if not len(self.items) or not len(data):
+        if not self.n_windows or not len(data):
             return none
         plain, bounds, places = plain_bytes(data, offsets)
         hashes = RunHashes(plain).windows(GRAM)
@@ -165,8 +201,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, n_windows, edits, start, end`` per document and item found in it.
 
     ``start`` and ``end`` bound the found windows in bytes of the text, ``edits``
-    is the worst window's.  Items of fewer than 40 letters and blanks are not
-    searched.  An empty benchmark finds nothing.
+    is the worst window's.  Items of fewer than 40 letters and blanks
+    are found only as exact whole words.  An empty benchmark finds nothing.
     """
     schema = "doc_id long, item_id long, n_windows long, edits long, start long, end long"
     found = None

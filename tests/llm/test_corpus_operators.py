@@ -145,6 +145,17 @@ def test_benchmark_passages_are_found_with_small_edits(spark, docs, empty):
     assert decontamination.find_leaks(empty, benchmark).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    rows = [(1, "So: what IS  the capital?", "s", 0), (2, "what is the capitals", "s", 0), (3, "somewhat is the capital", "s", 0),
+            (4, "what is", "s", 0), (5, "the capital", "s", 0)]
+    benchmark = spark.createDataFrame([(7, "What is the capital?"), (8, "(what is the capital)"), (9, "?")],
+                                      "item_id long, text string")
+    docs = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert sorted(map(tuple, found)) == [(1, 7, 1, 0, 4, 24), (1, 8, 1, 0, 4, 24)]
+    assert decontamination.drop_leaked(docs, benchmark).count() == 4
+
+
 def test_boilerplate_lines_go_and_copies_stay(spark, empty):
     rng = random.Random(2)
     rows = [(i, f"Menu | Home\n{prose(rng, 30)}\n{prose(rng, 30)}", None if i % 2 else "a", 0) for i in range(40)]

@@ -278,11 +278,12 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
 def keep_one_per_class(documents: DataFrame) -> DataFrame:
     """The document with the smallest id of every near-duplicate class, with all its columns.
 
-    Rows that repeat both id and text count as one document.
+    Rows that repeat both id and text count as one document.  The list of ids to keep
+    grows with the table, so it always meets the documents in a merge join.
     """
     placed = duplicate_classes(documents).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
     first = stored(placed.groupBy("doc_id").agg(F.count("*").alias("n")), "first-of-class")
-    named = first.select(F.col("doc_id").alias("__first"))
+    named = first.select(F.col("doc_id").alias("__first")).hint("merge")
     kept = documents.join(named, F.col("doc_id").eqNullSafe(F.col("__first")), "left_semi")
     if first.where("n > 1").isEmpty():
         return kept

@@ -6,9 +6,10 @@ and lines above a ratio are dropped from its pages.  Everything is a DataFrame
 expression; texts themselves are never shuffled for the counting, only hashes of
 their lines.
 
-Copies of a page count once, and so do pages with nearly the same lines: what
-they share is content, and which of them to keep is for document deduplication
-to settle.
+Copies of a page count once, and so do pages with nearly the same lines that make
+up less than half of a site: what they share, and the rest of the site lacks, is
+content, and which of them to keep is for document deduplication to settle.  Where
+most of a site's pages are alike, what they share is its template.
 """
 
 from __future__ import annotations
@@ -39,7 +40,8 @@ def boilerplate_lines(pages: DataFrame, site: str, text: str = "text", max_ratio
     A line counts when at least ``min_pages`` different pages and more than
     ``max_ratio`` of the site's different pages have it; blank lines never do.
     Pages that consist of such lines but for a ninth are near copies: those with
-    the same smallest line hash count as one page.
+    the same smallest and largest hash of such lines count as one page, unless they
+    are half of the site or more.
     One site has at most (mean lines per page / ``max_ratio``) such lines.
     """
     page = pages.select(F.col(site).alias("site"), F.xxhash64(text).alias("page"),
@@ -51,11 +53,15 @@ def boilerplate_lines(pages: DataFrame, site: str, text: str = "text", max_ratio
 
     found = lines.alias("l").join(often.alias("o"), F.expr("l.site <=> o.site and l.key = o.key")).select("l.*")
     copies = found.groupBy("site", "page").agg(
-        F.when(F.count("*") >= NEAR_COPY * F.first("n_lines"), F.min("key")).alias("like"),
+        F.when(F.count("*") >= NEAR_COPY * F.first("n_lines"), F.xxhash64(F.min("key"), F.max("key"))).alias("like"),
         F.collect_list("key").alias("keys"))
     copies = stored(copies, "pages-with-frequent-lines")
-    extra = copies.where("like is not null").groupBy("site").agg(
-        (F.count("*") - F.count_distinct("like")).alias("n_extra"))
+    alike = copies.where("like is not null").groupBy("site", "like").agg(F.count("*").alias("n_alike"))
+    groups = alike.alias("g").join(totals.alias("t"), F.expr("g.site <=> t.site")).where(
+        "2 * n_alike < n_pages").select("g.*")
+    copies = copies.alias("c").join(groups.alias("g"), F.expr("c.site <=> g.site and c.like = g.like"), "left").select(
+        "c.site", "c.page", "g.like", "c.keys")
+    extra = groups.groupBy("site").agg(F.sum(F.col("n_alike") - 1).alias("n_extra"))
     totals = totals.alias("t").join(extra.alias("e"), F.expr("t.site <=> e.site"), "left").select(
         "t.site", (F.col("n_pages") - F.coalesce("n_extra", F.lit(0))).alias("n_pages"))
     unit = F.struct(F.col("like").isNull(), F.coalesce("like", "page")).alias("unit")

@@ -178,6 +178,21 @@ def test_short_pages_lose_their_template_and_near_copies_stay(spark):
     assert all(cleaned[r[0]].text == r[1] for r in rows[31:])
 
 
+def test_sites_of_template_pages_follow_the_plain_ratio(spark):
+    rng = random.Random(9)
+    menu = [f"Menu entry {i} of this site" for i in range(12)]
+    rows = [(i, "\n".join([*menu, f"own line {i}"]), "template", 0) for i in range(200)]
+    rows += [(1000 + i, "\n".join([f"line {rng.randint(0, 60)}", f"line {rng.randint(0, 60)}", f"text {i}"]), "mixed", 0) for i in range(300)]
+    pages = {(site, text) for _, text, site, _ in rows}
+    total = Counter(site for site, _ in pages)
+    having = Counter((site, line) for site, text in pages for line in set(text.split("\n")))
+    often = {key for key, n in having.items() if n >= 5 and n > 0.05 * total[key[0]]}
+    cleaned = line_dedup.dedup_lines(spark.createDataFrame(rows, SCHEMA), "source").collect()
+    got = {r.doc_id: r.text for r in cleaned}
+    assert got == {i: "\n".join(x for x in text.split("\n") if (site, x) not in often) for i, text, site, _ in rows}
+    assert sum(r.n_dropped for r in cleaned if r.source == "template") == 12 * 200
+
+
 def test_url_rules_and_learned_verdicts(spark):
     urls = ["http://A.org/x", "http://example.org/es/1", "http://w.example.org/en/12", "http://b.com/fr/9?q", "x", None,
             "http://b.org", "https://casino-royal.example.net/en/1", "http://notorg/", "http://town-library.example.net/a"]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import DataFrame, SparkSession, Window
 
 from cinerank.operators import approx as approx_ops
+from cinerank.operators import spelling
 from cinerank.operators import stats as ops
 from cinerank.sources import tables
 
@@ -228,6 +229,11 @@ FROM n GROUP BY norm_title HAVING count(*) >= 2
 """
 
 
+def misspelled_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of catalog titles at most two typing errors apart, to spot misspelled double entries."""
+    return spelling.misspelled_titles(tables.movie_titles(spark, data_dir))
+
+
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed catalog: four-digit release years, full titles."""
     return ops.read_catalog(tables.movie_titles(spark, data_dir))

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.functions.expressions import dot, head_features
+from cinerank.functions.expressions import dot, head_features, one_decimal
 
 
 @dataclass
@@ -104,6 +104,21 @@ def predict_requests(model: FactorModel, requests: DataFrame) -> DataFrame:
     return attach_predictions(requests, model, keep_cold=True)
 
 
+def prediction_lines(scored: DataFrame, fallback_score: float | None) -> DataFrame:
+    """Lines of the prediction files for scored requests: ``file_name, line_no, value, fallback``.
+
+    One line per request, numbered as in the request file, with its score to one decimal
+    (``fallback_score`` where it has none), and ``ITEM:`` for each header that has requests.
+    """
+    score = F.coalesce(F.col("prediction"), F.lit(fallback_score).cast("double"))
+    scores = scored.select("file_name", "line_no", one_decimal(score).alias("value"),
+                           F.col("prediction").isNull().alias("fallback"))
+    headers = scored.select(
+        "file_name", F.col("header_line_no").alias("line_no"),
+        F.concat(F.col("item_id").cast("string"), F.lit(":")).alias("value"), F.lit(False).alias("fallback")).distinct()
+    return scores.unionByName(headers)
+
+
 def cold_start_status(model: FactorModel, requests: DataFrame) -> DataFrame:
     """``requests`` plus ``status``: scored, no_user, no_item or neither."""
     u = model.users.select("user_id", F.lit(True).alias("has_user"))

@@ -22,10 +22,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinerank.session import work_dir
+from cinerank.sources.sinks import write_table
+
 # Lines per chunk of the two-level forward fill.  Each (file, chunk) window is one
 # task's work; the carry table has one row per chunk.
 DEFAULT_CHUNK_LINES = 1 << 20
 
+# Prediction lines joined into one row before a file's only writer takes them.
+LINES_PER_ROW = 10_000
+
 # Line grammar.  Blanks are spaces or tabs and may surround every field.
 _B = "[ \\t]*"
 HEADER_RE = f"^{_B}([0-9]+){_B}:{_B}\\z"
@@ -58,10 +64,9 @@ def read_text_lines(spark: SparkSession, root: str, glob: str | None = None,
     """Read text files under ``root`` as ``file_name, line_no, line`` rows.
 
     Lines are split on LF only, so a CRLF file keeps its CR for the parsers to
-    drop.  Line numbers are exact without shuffling lines: within a file split
-    the scan yields rows in file order with consecutive ids, so each split is
-    reduced to (first id, line count), a window over that small table gives each
-    split its starting line, and the result is joined back.
+    drop.  The files are read once, into a table of lines with ids that count up
+    within a file split.  In that table each split is reduced to its first id and
+    its line count; a window over these few rows gives each split its starting line.
     """
     reader = spark.read.option("lineSep", "\n")
     if glob:
@@ -74,7 +79,9 @@ def read_text_lines(spark: SparkSession, root: str, glob: str | None = None,
         F.col("value").alias("line"))
     if name_contains:
         raw = raw.where(file_base_name("file_name").contains(name_contains))
-    raw = raw.withColumn("rid", F.monotonically_increasing_id())
+    path = work_dir(spark, "text-lines")
+    write_table(raw.withColumn("rid", F.monotonically_increasing_id()), path)
+    raw = spark.read.parquet(path)
     splits = raw.groupBy("file_name", "block_start").agg(
         F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(
@@ -88,15 +95,34 @@ def read_text_lines(spark: SparkSession, root: str, glob: str | None = None,
         "line")
 
 
-def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of the rating files below ``root``; ``file_name`` is the path below it."""
-    lines = read_text_lines(spark, root, name_contains=RATING_FILE_MARK)
+def _decoded(text):
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def read_deliveries(spark: SparkSession, root: str, name_contains: str | None = RATING_FILE_MARK) -> DataFrame:
+    """Lines of the rating files below ``root`` (of all files without ``name_contains``);
+    ``file_name`` is the path below it."""
+    lines = read_text_lines(spark, root, name_contains=name_contains)
     folder = root.rstrip("/").split("://")[-1].removeprefix("file:") + "/"
-    decoded = F.url_decode(F.replace(F.col("file_name"), F.lit("+"), F.lit("%2B")))
+    decoded = _decoded(F.col("file_name"))
     return lines.withColumn("file_name", F.substring(
         decoded, F.instr(decoded, folder) + F.lit(len(folder)), F.length(decoded)))
 
 
+def line_positions(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Add ``position``: a line's place from 1 among its file's rows in ``lines``, by ``line_no``.
+
+    Counted within chunks of line numbers, plus the rows of earlier chunks.
+    """
+    chunked = lines.withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("bigint"))
+    earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = chunked.groupBy("file_name", "chunk").agg(F.count("*").alias("n")).select(
+        "file_name", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"))
+    here = F.row_number().over(Window.partitionBy("file_name", "chunk").orderBy("line_no"))
+    return chunked.withColumn("here", here).join(before, ["file_name", "chunk"]).withColumn(
+        "position", F.col("here") + F.col("n_before")).drop("chunk", "here", "n_before")
+
+
 def _classify(lines: DataFrame, body_re: str) -> DataFrame:
     """Add ``text`` (CR dropped), ``is_blank``, ``hdr_item`` (item of a header line)."""
     text = strip_cr("line")
@@ -240,18 +266,26 @@ def dump_file_summary(lines: DataFrame) -> DataFrame:
 
 
 def write_prediction_blocks(scored_lines: DataFrame, path: str, replace_all: bool = True) -> None:
-    """Write one text file set per request file, lines in source order.
+    """Write one text file per request file, lines in source order.
 
-    ``scored_lines`` holds ``file_name, line_no, value``.  Rows are range
-    partitioned by (file, line) and sorted inside each partition; every request
-    file gets its own folder whose part files, read in name order, give its lines
-    in order.  Writing the same input again replaces the output: all of it, or
-    without ``replace_all`` only the files being written.
+    ``scored_lines`` holds ``file_name, line_no, value``.  Lines are first joined, in
+    order and in parallel, into rows of up to ``LINES_PER_ROW``; a file's rows then go to
+    the one task that writes it.  The file lies in a folder ``prediction_file=NAME``, NAME
+    being the request file's with special characters escaped.  Writing the same input again
+    replaces the output: all of it, or without ``replace_all`` only the files being written.
     """
-    out_name = F.regexp_replace(F.col("file_name"), "/", "__")
-    (scored_lines.withColumn("prediction_file", out_name)
-     .repartitionByRange("prediction_file", "line_no")
-     .sortWithinPartitions("prediction_file", "line_no")
+    chunk = F.floor(F.col("line_no") / LINES_PER_ROW)
+    in_order = F.transform(F.sort_array(F.collect_list(F.struct("line_no", "value"))), lambda x: x["value"])
+    rows = scored_lines.groupBy(F.col("file_name").alias("prediction_file"), chunk.alias("chunk")).agg(
+        F.array_join(in_order, "\n").alias("value"))
+    (rows.repartition("prediction_file").sortWithinPartitions("prediction_file", "chunk")
      .select("prediction_file", "value")
      .write.mode("overwrite").option("partitionOverwriteMode", "static" if replace_all else "dynamic")
-     .partitionBy("prediction_file").text(path))
+     .option("lineSep", "\n").partitionBy("prediction_file").text(path))
+
+
+def read_prediction_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of written prediction files: ``file_name`` of the request file, ``line_no``, ``line``."""
+    lines = read_text_lines(spark, path)
+    folder = F.regexp_extract("file_name", "prediction_file=([^/]*)/[^/]*$", 1)
+    return lines.withColumn("file_name", _decoded(_decoded(folder)))

@@ -47,6 +47,12 @@ def rating_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("line").cast("string"))
 
 
+def later_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating deliveries of later months, one row per text line: ``file_name, line_no, line``."""
+    return read_table(spark, data_dir, "later_dump_lines").select(
+        F.col("file_name").cast("string"), F.col("line_no").cast("bigint"), F.col("line").cast("string"))
+
+
 def request_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw prediction requests, one row per text line: ``file_name, line_no, line``."""
     return read_table(spark, data_dir, "request_lines").select(

@@ -183,22 +183,14 @@ def start_stream_request_scoring(spark: SparkSession, landing: str, out_dir: str
     text is written per request file with dynamic partition overwrite, so a
     replayed batch rewrites exactly its own files and each file is written once.
     """
-    from cinerank.functions.expressions import one_decimal
     lines = _stream(spark, landing, schemas.LINES, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         requests = blocks.parse_request_blocks(batch).persist()
         try:
-            scored = scoring.predict_requests(model, requests)
-            score = F.coalesce(F.col("prediction"), F.lit(fallback_score).cast("double"))
-            req = scored.select("file_name", "line_no", one_decimal(score).alias("value"),
-                                F.col("prediction").isNull().alias("fallback"))
-            hdr = requests.select(
-                "file_name", F.col("header_line_no").alias("line_no"),
-                F.concat(F.col("item_id").cast("string"), F.lit(":")).alias("value"),
-                F.lit(False).alias("fallback")).distinct()
             path = _batch_path(f"{out_dir}/lines", batch_id)
-            req.unionByName(hdr).write.mode("overwrite").parquet(path)
+            scoring.prediction_lines(scoring.predict_requests(model, requests), fallback_score).write.mode(
+                "overwrite").parquet(path)
             written = spark.read.parquet(path)
             blocks.write_prediction_blocks(written, f"{out_dir}/predictions", replace_all=False)
         finally:

@@ -9,7 +9,7 @@ import pytest
 
 from cinerank.session import build_session
 
-PROJECT_TABLES = ["movie_titles", "movie_ratings", "rating_dump_lines", "request_lines",
+PROJECT_TABLES = ["movie_titles", "movie_ratings", "rating_dump_lines", "later_dump_lines", "request_lines",
                   "new_user_ratings", "user_vectors", "new_user_vectors", "item_vectors"]
 
 

@@ -115,6 +115,25 @@ def test_prediction_files_keep_header_order(spark):
     assert text == ["9:", "3.3", "7:", "2.0", "9:", "4.1"]
 
 
+def test_large_request_files_get_one_prediction_file_each(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "LINES_PER_ROW", 7)
+    out = tempfile.mkdtemp(prefix="cinerank-pred-") + "/p"
+    names = ["a/b c+d%.txt", "a__b c+d%.txt", "é=1/x.txt"]  # two differ only in how a folder is written
+    rows = [(name, 3 * i + 1, f"{i % 5}.{i % 10}") for name in names for i in range(500)]
+    blocks.write_prediction_blocks(spark.createDataFrame(rows, "file_name string, line_no long, value string").repartition(9), out)
+    files = [[f for f in os.listdir(os.path.join(out, d)) if f.startswith("part-")] for d in os.listdir(out) if "=" in d]
+    assert [len(f) for f in files] == [1, 1, 1]
+    got = blocks.read_prediction_files(spark, out).collect()
+    assert sorted((r.file_name, r.line_no, r.line) for r in got) == sorted((n, (i + 2) // 3, v) for n, i, v in rows)
+
+
+@pytest.mark.parametrize("chunk", [4, 1 << 20])
+def test_positions_count_lines_across_chunks(spark, chunk):
+    rows = [(f, 3 * i) for f in ("x", "y") for i in range(1, 30)]
+    got = blocks.line_positions(spark.createDataFrame(rows, "file_name string, line_no long"), chunk).collect()
+    assert sorted((r.file_name, r.line_no, r.position) for r in got) == [(f, n, n // 3) for f, n in rows]
+
+
 def test_one_decimal_rounds_halves_away_from_zero(spark):
     from cinerank.functions.expressions import one_decimal
     df = spark.createDataFrame([(3.25,), (-3.25,), (2.0,), (4.04,)], "x double")

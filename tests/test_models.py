@@ -131,3 +131,52 @@ def test_activity_quantiles_are_within_one_percent_in_rank(spark, sf001):
         lo = next(i for i, a in enumerate(acts) if a == v)
         hi = max(i for i, a in enumerate(acts) if a == v) + 1
         assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
+
+
+def test_requests_are_answered_from_text_files(spark, sf0001, tmp_path):
+    from cinerank.plans import deliveries, learning
+    from cinerank.sources import blocks, tables
+    for table, root in ((tables.rating_dump_lines, "ratings"), (tables.request_lines, "requests")):
+        for row in table(spark, sf0001).groupBy("file_name").agg(
+                F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines")).collect():
+            path = tmp_path / root / row.file_name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes("".join(f"{x.line}\n" for x in row.lines).encode())
+    got = learning.predict_from_files(spark, f"{tmp_path}/ratings", f"{tmp_path}/requests", ranks=(2, 4), out_dir=f"{tmp_path}/out")
+    rows = got.collect()
+    asked = deliveries.parse_request_blocks(spark, sf0001).collect()
+    assert sorted((r.file_name, r.line_no, r.item_id, r.user_id) for r in rows) == sorted(
+        (r.file_name, r.line_no, r.item_id, r.user_id) for r in asked)
+    clean = deliveries.clean_rating_dumps(spark, sf0001).collect()
+    users, items = {r.user_id for r in clean}, {r.item_id for r in clean}
+    assert all(r.known == (r.user_id in users and r.item_id in items) for r in rows)
+    mean = sum(r.rating for r in clean) / len(clean)
+    assert all(r.known or abs(r.prediction - mean) < 1e-9 for r in rows) and len({r["rank"] for r in rows}) == 1
+    written = blocks.read_prediction_files(spark, f"{tmp_path}/out/predictions").where("not line like '%:'")
+    assert written.count() == len(rows)
+
+
+def test_deliveries_are_scored_before_they_are_learned(spark, sf0001, tmp_path):
+    from cinerank.plans import learning
+    from cinerank.plans.deliveries import merge_latest
+    from cinerank.sources import blocks, sinks, tables
+    log = learning.validate_deliveries_in_turn(spark, sf0001, out_dir=str(tmp_path)).collect()
+    lines = blocks.scan_rating_files(tables.rating_dump_lines(spark, sf0001).unionByName(tables.later_dump_lines(spark, sf0001)))
+    clean = blocks.clean_ratings(blocks.parse_rating_blocks(lines)).collect()
+    folders = sorted({r.file_name.rsplit("/", 1)[0] for r in lines.select("file_name").distinct().collect()})
+    assert [r.delivery for r in log] == folders and len(folders) > 1
+    known = {(r.user_id, r.item_id): r.rating for r in merge_latest(
+        tables.usable_ratings(spark, sf0001), spark.createDataFrame([], spark.createDataFrame(clean).schema)).collect()}
+    for r in log:
+        mine = [x for x in clean if x.file_name.startswith(r.delivery + "/")]
+        users, items = {u for u, _ in known}, {i for _, i in known}
+        scored = [x for x in mine if x.user_id in users and x.item_id in items]
+        mean = sum(known.values()) / len(known)
+        assert (r.n_ratings, r.n_scored) == (len(mine), len(scored))
+        assert abs(r.mean_rmse - (sum((x.rating - mean) ** 2 for x in scored) / len(scored)) ** 0.5) < 1e-9
+        version = sinks.version_path(f"{tmp_path}/ratings", log.index(r) + 2)
+        known = {(x.user_id, x.item_id): x.rating for x in spark.read.parquet(version).collect()}
+        assert r.n_current == len(known)
+    total = lambda name: sum(r.n_scored * r[name] ** 2 for r in log)
+    assert total("rmse") < total("mean_rmse")
+    assert len(sinks.committed_versions(spark, f"{tmp_path}/vectors")) == len(log) + 1

@@ -11,7 +11,7 @@ from cinerank.functions.expressions import dot, squared_error, valid_rating
 from cinerank.operators import evaluation as ev
 from cinerank.operators import recommend as rec
 from cinerank.operators import scoring
-from cinerank.operators.foldin import fold_in_users
+from cinerank.operators.foldin import explain_fold_in, fold_in_users
 from cinerank.operators.splits import split_three_way as split_rows
 from cinerank.operators.stats import metric, supported_titles
 from cinerank.plans.splits import split_three_way
@@ -137,6 +137,11 @@ FROM s GROUP BY split
 """
 
 
+def rmse_error_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved model's error on each part of the split, with the range that chance alone explains."""
+    return ev.rmse_error_ranges(scoring.attach_predictions(split_three_way(spark, data_dir), saved_model(spark, data_dir)))
+
+
 def pick_best_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE of the saved vectors cut to 4, 8 and 12 factors, and the best cut.
 
@@ -310,6 +315,20 @@ def recommend_new_users_saved(spark: SparkSession, data_dir: str, k: int = 25,
                          k, min_ratings, n_users=n_users)
 
 
+def varied_recommendations(spark: SparkSession, data_dir: str, k: int = 25, max_similarity: float = 0.97,
+                           min_ratings: int = 25) -> DataFrame:
+    """Top-k titles for every subscriber with a saved vector, without near copies such as volumes of one series."""
+    support = rec.stored_support(tables.usable_ratings(spark, data_dir), tables.movie_titles(spark, data_dir), min_ratings)
+    return rec.varied_top_k(tables.user_vectors(spark, data_dir), tables.item_vectors(spark, data_dir), support,
+                            rec.rated_items(tables.movie_ratings(spark, data_dir)), k, max_similarity)
+
+
+def explain_recommendations(spark: SparkSession, data_dir: str, reg: float = 0.1) -> DataFrame:
+    """How much each title that a folded-in subscriber rated adds to each of their recommendations."""
+    used = new_users_without_vector(spark, data_dir).where(valid_rating("rating"))
+    return explain_fold_in(recommend_new_users_saved(spark, data_dir), used, tables.item_vectors(spark, data_dir), reg)
+
+
 def recommend_new_users_fixed_factors(spark: SparkSession, data_dir: str, k: int = 25,
                                       min_ratings: int = 25) -> DataFrame:
     """Top-k titles for each subscriber to be served, from the vectors that a fit with their ratings left."""

@@ -8,6 +8,9 @@ is how batch schedulers drive incremental runs; otherwise it runs continuously.
 
 from __future__ import annotations
 
+from itertools import groupby
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +21,7 @@ from cinerank.operators import recommend as rec
 from cinerank.operators import scoring
 from cinerank.operators.foldin import fold_in_users
 from cinerank.operators.quality import LATE_AFTER_DAYS
+from cinerank.session import work_dir
 from cinerank.sources import blocks, sinks
 
 BATCH_COL = "batch_id"
@@ -142,33 +146,73 @@ def read_stream_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_stream_dedupe_latest(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
                                available_now: bool = True,
                                files_per_batch: int = 1) -> StreamingQuery:
-    """Current rating per (user, item) as a streaming upsert.
+    """Current rating per (user, item), kept as state of the stream.
 
-    Each batch is merged into the newest version of the table ``out_dir/current`` and
-    committed as the next one, so the table has one row per pair at any time.  The
-    latest ``rated_on`` wins (null oldest), then ``loaded_at``, then stars, so a late row
-    never replaces a newer one.  A replayed batch starts from the version before its
-    own.  Every batch rewrites the table: take many files per batch when it is large.
+    The latest ``rated_on`` wins (null oldest), then ``loaded_at``, then stars, so a late row
+    never replaces a newer one.  Spark keeps one row per pair in its state store, and a
+    batch touches and writes only the pairs it brings, whatever the size of the table.
     """
     rows = _stream(spark, landing, schemas.MOVIE_RATINGS, files_per_batch)
-    table = f"{out_dir}/current"
+    best = rows.where(valid_rating("rating")).groupBy("user_id", "item_id").agg(F.max(ordering_key()).alias("best"))
+    return _start(best, checkpoint, _snapshot_handler(f"{out_dir}/current"), available_now, output_mode="update")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in sinks.committed_versions(spark, table) if v <= batch_id]
-        known = batch.where(valid_rating("rating")).select("user_id", "item_id", "rating", "rated_on", "loaded_at")
-        if earlier:
-            known = known.unionByName(spark.read.parquet(sinks.version_path(table, earlier[-1])))
-        best = known.groupBy("user_id", "item_id").agg(F.max(ordering_key()).alias("best"))
-        sinks.write_table(best.select(
-            "user_id", "item_id", "best.rating", F.when(F.col("best.has_date"), F.col("best.rated_on")).alias("rated_on"),
-            "best.loaded_at"), sinks.version_path(table, batch_id + 1))
 
-    return _start(rows, checkpoint, handle, available_now)
+def read_current_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The table as of the newest batch: ``user_id, item_id, rating, rated_on``."""
+    newest = _read_batches(spark, f"{out_dir}/current").groupBy("user_id", "item_id").agg(F.max_by("best", BATCH_COL).alias("best"))
+    return newest.select("user_id", "item_id", "best.rating",
+                         F.when(F.col("best.has_date"), F.col("best.rated_on")).alias("rated_on"))
 
 
-def read_current_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest version of the table: ``user_id, item_id, rating, rated_on``."""
-    return sinks.read_latest(spark, f"{out_dir}/current").select("user_id", "item_id", "rating", "rated_on")
+# A log of changes of current ratings.
+
+_NO_DAY = -2**31
+
+
+def _log_changes(key, frames, state):
+    """The changes that a pair's new rows make, moment by moment, given its current rating in ``state``."""
+    rows = sorted(row for frame in frames for row in zip(frame["loaded"].tolist(), frame["day"].tolist(), frame["rating"].tolist()))
+    current = tuple(state.get) if state.exists else None
+    changes = []
+    for loaded, moment in groupby(rows, key=lambda row: row[0]):
+        best = max([(day, loaded, rating) for _, day, rating in moment] + ([current] if current else []))
+        if current is None or (best[0], best[2]) != (current[0], current[2]):
+            changes.append((*key, loaded, best[2], best[0], *((current[2], current[0]) if current else (0, _NO_DAY))))
+        current = best
+    state.update(current)
+    yield pd.DataFrame(changes, columns=["user_id", "item_id", "loaded", "rating", "day", "old_rating", "old_day"])
+
+
+def start_stream_rating_changes(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
+                                available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+    """Log every change of a pair's current rating, as rating rows land in order of ``loaded_at``.
+
+    The stream's state holds each pair's current rating (chosen as in
+    :func:`start_stream_dedupe_latest`), so old values need no look at earlier ratings.
+    Rows with equal ``loaded_at`` must land in one file; repeats and stale rows change nothing.
+    """
+    day = F.coalesce(F.unix_date("rated_on"), F.lit(_NO_DAY))
+    rows = _stream(spark, landing, schemas.MOVIE_RATINGS, files_per_batch).where(valid_rating("rating")).select(
+        "user_id", "item_id", F.unix_micros("loaded_at").alias("loaded"), "rating", day.alias("day"))
+    changes = rows.groupBy("user_id", "item_id").applyInPandasWithState(
+        _log_changes, "user_id long, item_id long, loaded long, rating int, day int, old_rating int, old_day int",
+        "day int, loaded long, rating int", "append", "NoTimeout")
+    dated = lambda c: F.when(F.col(c) != _NO_DAY, F.date_from_unix_date(c))
+    log = changes.select(
+        "user_id", "item_id", F.timestamp_micros("loaded").alias("changed_at"), "rating", dated("day").alias("rated_on"),
+        F.when(F.col("old_rating") > 0, F.col("old_rating")).alias("old_rating"), dated("old_day").alias("old_rated_on"))
+    return _start(log, checkpoint, _snapshot_handler(f"{out_dir}/changes"), available_now)
+
+
+def read_rating_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _read_batches(spark, f"{out_dir}/changes").drop(BATCH_COL)
+
+
+def read_ratings_after_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current ratings as the log leaves them: ``user_id, item_id, rating, rated_on``."""
+    last = read_rating_changes(spark, out_dir).groupBy("user_id", "item_id").agg(
+        F.max_by(F.struct("rating", "rated_on"), "changed_at").alias("last"))
+    return last.select("user_id", "item_id", "last.*")
 
 
 # Scoring request files as they arrive.
@@ -215,11 +259,16 @@ def start_stream_new_user_recommendations(
     Each batch appends its rows to ``out_dir/new_ratings``; for the subscribers
     it touches, all their streamed rows so far give a folded-in vector (or their
     saved vector if they have one), and their recommendations are recomputed
-    against the fixed item vectors and written under the batch id.
+    against the fixed item vectors and written under the batch id.  What batches need of
+    ``ratings`` is prepared before the first one: the titles with enough support, and one
+    row per subscriber with the titles they rated.
     """
     rows = _stream(spark, landing, schemas.NEW_USER_RATINGS, files_per_batch)
-    usable = ratings.where(valid_rating("rating"))
-    n_items = catalog.count()
+    support = rec.stored_support(ratings.where(valid_rating("rating")), catalog, min_ratings)
+    n_items = support.count()
+    rated_path = work_dir(spark, "rated-titles")
+    sinks.write_table(rec.rated_items(ratings), rated_path)
+    earlier = spark.read.parquet(rated_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/new_ratings", batch_id))
@@ -233,9 +282,10 @@ def start_stream_new_user_recommendations(
                                .join(saved.select("user_id"), "user_id", "left_anti"),
                                item_factors, reg).select("user_id", "features")
         users = saved.select("user_id", "features").unionByName(folded)
-        rated = rec.rated_items(ratings.join(touched, "user_id", "left_semi"), mine)
-        recs = rec.recommend(users, item_factors, usable, catalog, rated, k, min_ratings,
-                             n_users=max(1, touched.count()), n_items=n_items)
+        rated = rec.rated_items(earlier.join(touched, "user_id", "left_semi").select(
+            "user_id", F.explode("rated").alias("item_id")), mine)
+        recs = rec.recommend_supported(users, item_factors, support, rated, k,
+                                       n_users=max(1, touched.count()), n_items=n_items)
         recs.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/recommendations", batch_id))
 
     return _start(rows, checkpoint, handle, available_now)

@@ -170,16 +170,21 @@ _NO_DAY = -2**31
 
 
 def _log_changes(key, frames, state):
-    """The changes that a pair's new rows make, moment by moment, given its current rating in ``state``."""
-    rows = sorted(row for frame in frames for row in zip(frame["loaded"].tolist(), frame["day"].tolist(), frame["rating"].tolist()))
-    current = tuple(state.get) if state.exists else None
+    """The changes that a subscriber's new rows make, moment by moment.
+
+    ``state`` holds the subscriber's current ratings as lists of titles, days, load times
+    and stars, so Spark hands over subscribers, which are far fewer than their ratings.
+    """
+    current = {item: tuple(best) for item, *best in zip(*state.get)} if state.exists else {}
+    rows = sorted(row for frame in frames for row in zip(*(frame[c].tolist() for c in ("loaded", "item_id", "day", "rating"))))
     changes = []
-    for loaded, moment in groupby(rows, key=lambda row: row[0]):
-        best = max([(day, loaded, rating) for _, day, rating in moment] + ([current] if current else []))
-        if current is None or (best[0], best[2]) != (current[0], current[2]):
-            changes.append((*key, loaded, best[2], best[0], *((current[2], current[0]) if current else (0, _NO_DAY))))
-        current = best
-    state.update(current)
+    for (loaded, item), moment in groupby(rows, key=lambda row: row[:2]):
+        old = current.get(item)
+        best = max([(day, loaded, rating) for *_, day, rating in moment] + ([old] if old else []))
+        if old is None or (best[0], best[2]) != (old[0], old[2]):
+            changes.append((key[0], item, loaded, best[2], best[0], *((old[2], old[0]) if old else (0, _NO_DAY))))
+        current[item] = best
+    state.update((list(current), *(list(values) for values in zip(*current.values()))))
     yield pd.DataFrame(changes, columns=["user_id", "item_id", "loaded", "rating", "day", "old_rating", "old_day"])
 
 
@@ -187,16 +192,16 @@ def start_stream_rating_changes(spark: SparkSession, landing: str, out_dir: str,
                                 available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Log every change of a pair's current rating, as rating rows land in order of ``loaded_at``.
 
-    The stream's state holds each pair's current rating (chosen as in
+    The stream's state holds each subscriber's current ratings (chosen as in
     :func:`start_stream_dedupe_latest`), so old values need no look at earlier ratings.
     Rows with equal ``loaded_at`` must land in one file; repeats and stale rows change nothing.
     """
     day = F.coalesce(F.unix_date("rated_on"), F.lit(_NO_DAY))
     rows = _stream(spark, landing, schemas.MOVIE_RATINGS, files_per_batch).where(valid_rating("rating")).select(
         "user_id", "item_id", F.unix_micros("loaded_at").alias("loaded"), "rating", day.alias("day"))
-    changes = rows.groupBy("user_id", "item_id").applyInPandasWithState(
+    changes = rows.groupBy("user_id").applyInPandasWithState(
         _log_changes, "user_id long, item_id long, loaded long, rating int, day int, old_rating int, old_day int",
-        "day int, loaded long, rating int", "append", "NoTimeout")
+        "items array<long>, days array<int>, loaded array<long>, ratings array<int>", "append", "NoTimeout")
     dated = lambda c: F.when(F.col(c) != _NO_DAY, F.date_from_unix_date(c))
     log = changes.select(
         "user_id", "item_id", F.timestamp_micros("loaded").alias("changed_at"), "rating", dated("day").alias("rated_on"),

@@ -187,7 +187,10 @@ class Benchmark:
 
 
 def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[Benchmark]:
-    """Index ``item_id, text`` in blocks of about ``block_bytes``; null texts are left out."""
+    """Index ``item_id, text`` in blocks of about ``block_bytes``.
+
+    Items without a text or an id are left out: there is nothing to find, or no item to name.
+    """
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // block_bytes)

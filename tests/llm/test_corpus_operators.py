@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -231,6 +232,55 @@ def test_tree_scores_are_monotonic_and_accurate():
     assert quality_trees.fit_trees(x[:0], y[:0], [-1, 0, 0]).probability(x).shape == (3000,)
 
 
+def test_quality_counts_match_a_plain_version(spark, docs, empty, texts):
+    extra = [(60, "a b c\na b c\n\na b c d\n \n", "s", 0), (61, "# $ | <b> x\x85y\u00a0z\tq\rw", "s", 0), (62, "one " * 70, "s", 0)]
+
+    def plain(text: str | None) -> tuple:
+        text = text or ""
+        found = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        windows = Counter(tuple(found[i:i + 3]) for i in range(len(found) - 2))
+        repeated = {j for i in range(len(found) - 2) if windows[tuple(found[i:i + 3])] > 1 for j in range(i, i + 3)}
+        return (len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+
+    rows = docs.unionByName(spark.createDataFrame(extra, SCHEMA))
+    counted = quality_trees.document_counts(rows)
+    got = Counter((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in counted.collect())
+    assert got == Counter((t[0], *plain(t[1])) for t in texts + extra)
+    judged = quality_trees.judge_quality(counted, quality_trees.train_quality(
+        counted, spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int"))).collect()
+    for r in judged:
+        assert r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words) and not (r.base_failed and r.kept)
+    assert quality_trees.document_counts(empty).count() == 0
+
+
+def test_toxic_documents_go_and_others_keep_their_columns(spark, docs, empty):
+    rng = random.Random(6)
+    rows = [(i, prose(rng, 80) + (" vile" if i % 5 == 0 else ""), "s", 7) for i in range(600)] + [(900, None, None, None)] * 2
+    table = spark.createDataFrame(rows, SCHEMA)
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)], "doc_id long, toxic int")
+    model = toxicity.train_toxicity(table, labels)
+    toxic = {r.doc_id for r in toxicity.score_toxicity(table, model).collect() if r.predicted}
+    kept = toxicity.drop_toxic(table, model)
+    assert kept.schema == table.schema and Counter(map(tuple, kept.collect())) == Counter(r for r in rows if r[0] not in toxic)
+    assert 100 < len(toxic) < 140 and toxicity.drop_toxic(empty, model).count() == 0
+
+
+def test_odd_url_rows_each_get_a_verdict(spark):
+    schema = "page_id long, url string, host string, verdict string"  # the last two clash with result columns
+    rows = [(1, "http://a.org/", "h", "v"), (1, "http://a.org/", "h", "v"), (2, None, None, None), (3, "http://b.net/" + "x" * 9000, "h", "v")]
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, schema), url_filter.example_urls(spark)).collect()
+    assert sorted((r.page_id, r.host) for r in judged) == [(1, "a.org"), (1, "a.org"), (2, ""), (3, "b.net")]
+    assert {r.verdict for r in judged} <= {"allow", "block"}
+    assert url_filter.judge_urls(spark.createDataFrame([], schema), url_filter.example_urls(spark)).count() == 0
+
+
+def test_benchmark_items_without_an_id_are_left_out(spark):
+    item = prose(random.Random(3), 40)
+    benchmark = spark.createDataFrame([(None, item), (4, None)], "item_id long, text string")
+    assert decontamination.find_leaks(spark.createDataFrame([(1, item, "s", 0)], SCHEMA), benchmark).count() == 0
+
+
 def test_likelihood_prefers_the_order_it_learned(spark, empty):
     rng = random.Random(3)
     ordered = ["one two three four five six seven eight " * rng.randint(150, 250) for _ in range(30)]

@@ -189,12 +189,14 @@ def _log_changes(key, frames, state):
 
 
 def start_stream_rating_changes(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                                available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                                available_now: bool = True, files_per_batch: int = 8) -> StreamingQuery:
     """Log every change of a pair's current rating, as rating rows land in order of ``loaded_at``.
 
     The stream's state holds each subscriber's current ratings (chosen as in
     :func:`start_stream_dedupe_latest`), so old values need no look at earlier ratings.
     Rows with equal ``loaded_at`` must land in one file; repeats and stale rows change nothing.
+    The log does not depend on how files are batched.  Python is called once per subscriber
+    and batch, so more files a batch cost less in all.
     """
     day = F.coalesce(F.unix_date("rated_on"), F.lit(_NO_DAY))
     rows = _stream(spark, landing, schemas.MOVIE_RATINGS, files_per_batch).where(valid_rating("rating")).select(

@@ -13,6 +13,10 @@ is at least 0.8.
    sixteen times the hubs, until every pair of texts in different classes has been
    compared or ruled out by a bitmap of each text.  A huge group of near copies thus
    costs a few comparisons a text.
+4. Buckets still open after two passes are crowds of texts that look alike, such as
+   pages of one template.  Their texts move to new buckets, one for each of a text's
+   rarest shingles: similar texts always share one, pages that have only their
+   template in common do not.
 
 Comparisons are exact: both multisets are intersected.
 """
@@ -21,9 +25,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinerank.llm.keyed_joins import join_per_key
 from cinerank.llm.textblocks import RunHashes, long_array, mix, text_blocks, text_bytes, words
 from cinerank.llm.storage import stored
 from cinerank.sources.tables import read_table
@@ -34,6 +39,7 @@ BANDS, BAND_ROWS = 24, 4
 REGISTERS = BANDS * BAND_ROWS
 BIT_WORDS = 16
 ROUNDING = 1e-6
+BAND_PASSES = 2
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -215,6 +221,27 @@ def few_differences(size: str, bits: str, other_size: str, other_bits: str, simi
     return differing * (1 + similarity) <= (1 - similarity) * (F.col(size) + F.col(other_size)) + ROUNDING
 
 
+def rare_unit_buckets(texts: DataFrame, units: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``bucket, text_key``: buckets of ``texts`` (``text_key``) in which all their similar pairs meet.
+
+    With the units of every text ordered from rare to frequent, the first unit two
+    similar texts share stands early in both: at most 1 - similarity of the way into
+    the larger text and still earlier in the smaller one.  So only the early units
+    make buckets, and only where one text has the unit early enough to be the smaller.
+    """
+    crowd = stored(units.join(texts, "text_key", "left_semi").select(
+        "text_key", "size", F.explode("units").alias("bucket")), "crowd-units")
+    found = crowd.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").withColumn("n_with_key", F.col("n"))
+    shared = join_per_key(crowd, stored(found, "shared-units"), ["bucket"], crowd.count())
+    own = Window.partitionBy("text_key")
+    place = F.row_number().over(own.orderBy("n", "bucket")) + F.col("size") - F.count("*").over(own)
+    within = lambda share: F.col("place") <= F.col("size") - F.ceil(share * F.col("size") - ROUNDING) + 1
+    early = stored(shared.withColumn("place", place).where(within(similarity)).select(
+        "bucket", "text_key", within(2 * similarity / (1 + similarity)).alias("smaller")), "early-units")
+    useful = early.groupBy("bucket").agg(F.count("*").alias("n"), F.max("smaller").alias("any")).where("n > 1 and any")
+    return early.join(useful, "bucket", "left_semi").select("bucket", "text_key")
+
+
 def text_classes(members: DataFrame, units: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``text_key, class`` of the texts that share buckets (``bucket, text_key, popularity``).
 
@@ -224,7 +251,7 @@ def text_classes(members: DataFrame, units: DataFrame, similarity: float = SIMIL
     """
     classes = stored(members.select("text_key", F.col("text_key").alias("class")).distinct(), "text-classes")
     members = members.join(units.drop("units"), "text_key")
-    hubs_wanted = 1
+    hubs_wanted, passes = 1, 0
     while True:
         placed = members.join(classes, "text_key")
         sizes = placed.groupBy("bucket", "class").agg(
@@ -240,6 +267,13 @@ def text_classes(members: DataFrame, units: DataFrame, similarity: float = SIMIL
                         "open-buckets")
         if opened.isEmpty():
             return classes
+        passes += 1
+        if passes == BAND_PASSES + 1:
+            texts = opened.drop("bucket", "class", "is_hub").distinct()
+            members = stored(rare_unit_buckets(texts, units, similarity).join(texts, "text_key").select(*members.columns),
+                             "bucket-members")
+            hubs_wanted = 1
+            continue
         hubs = opened.where("is_hub").toDF(*(f"hub_{c}" for c in opened.columns))
         meet = (F.col("bucket") == F.col("hub_bucket")) & (F.col("class") != F.col("hub_class"))
         pairs = opened.join(hubs, meet & few_differences("size", "bits", "hub_size", "hub_bits", similarity))

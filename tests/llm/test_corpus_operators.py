@@ -121,6 +121,17 @@ def test_near_duplicate_classes_match_brute_force(docs, empty, texts):
     assert near_duplicates.duplicate_classes(empty).count() == 0
 
 
+def test_copies_are_found_among_pages_of_one_template(spark):
+    rng = random.Random(12)
+    menu = prose(rng, 160)
+    own = [prose(rng, rng.randint(25, 60)) for _ in range(1500)]
+    rows = [(i, f"{menu} {text}", "s", 0) for i, text in enumerate(own)]
+    rows += [(2000 + i, f"{menu} {own[i]} edit", "s", 0) for i in range(300)]
+    classes = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(classes[i] == i for i in range(1500))
+    assert all(classes[2000 + i] == i for i in range(300))
+
+
 def test_minhash_estimates_weighted_overlap():
     words = [f"w{i % 90}" for i in range(500)]
     changed = ["x" if i % 60 == 0 else w for i, w in enumerate(words)]

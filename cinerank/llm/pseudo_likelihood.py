@@ -3,7 +3,7 @@
 A small network sees the words within a window on both sides of a hidden word and
 predicts the word in three choices among 32, each made from those surroundings:
 its class, a group of that class and one of the group's outputs.  Frequent words
-have an output each.  The others share outputs, and a word's share of its output,
+have an output each, and a place of their own among the surroundings.  The others share outputs, and a word's share of its output,
 counted over the whole corpus, completes its probability.  A document's score is
 the sum of the log-probabilities of all its words.
 
@@ -11,9 +11,10 @@ Every different word has its own count, in a table that grows with the corpus.
 Tasks hold the counts of common words only, whose number is bounded; those of all
 other words are joined to the documents that have them.
 
-Training covers every document.  Each task starts from the same weights and
-learns from all words of its partition; the results are averaged, weighted by
-words.
+Training covers every document.  Documents are dealt into groups by a hash, as many
+groups as the corpus needs, and put in order there, so a table's files and
+partitions do not change the result.  Each group starts from the same weights and
+learns from all its words; the results are averaged, weighted by words.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from cinerank.llm.textblocks import ASCII_LOWER, RunHashes, long_array, text_blo
 from cinerank.sources.tables import read_table
 
 REACH = 2
-CONTEXT_WORDS = 2_048
+SHARED_PLACES = 2_048
 CLASSES = 32
 OUTPUTS = CLASSES**3
 HIDDEN = 16
@@ -41,6 +42,8 @@ RATE = 0.1
 WITHIN_RATE = 0.3
 CHUNK = 8_192
 SPREAD = 16
+GROUP_WORDS = 1 << 22
+MAX_GROUPS = 100_000  # beyond it, groups grow with the corpus
 COMMON_SHARE = 1 / (1 << 21)  # so at most 2**21 words are common
 
 _SIDES = np.array([*range(-REACH, 0), *range(1, REACH + 1)])
@@ -50,16 +53,16 @@ _SIDES = np.array([*range(-REACH, 0), *range(1, REACH + 1)])
 class WindowModel:
     """Network weights."""
 
-    embedding: np.ndarray  # context words (the last row stands for a place outside the text) x hidden
+    embedding: np.ndarray  # frequent words, shared places and one for positions outside the text x hidden
     side: np.ndarray  # window places x hidden
     output: np.ndarray  # hidden x classes
     bias: np.ndarray
     within: np.ndarray  # classes and their groups x hidden x choices
 
     @classmethod
-    def start(cls) -> "WindowModel":
+    def start(cls, n_frequent: int) -> "WindowModel":
         rng = np.random.default_rng(11)
-        return cls(rng.normal(0, 0.1, (CONTEXT_WORDS + 1, HIDDEN)).astype(np.float32),
+        return cls(rng.normal(0, 0.1, (n_frequent + SHARED_PLACES + 1, HIDDEN)).astype(np.float32),
                    np.ones((2 * REACH, HIDDEN), np.float32),
                    np.zeros((HIDDEN, CLASSES), np.float32), np.zeros(CLASSES, np.float32),
                    np.zeros((CLASSES + CLASSES**2, HIDDEN, CLASSES), np.float32))
@@ -68,8 +71,8 @@ class WindowModel:
         return np.concatenate([getattr(self, f.name).ravel() for f in fields(self)]).astype(np.float64)
 
     @classmethod
-    def from_flat(cls, values: np.ndarray) -> "WindowModel":
-        model, at = cls.start(), 0
+    def from_flat(cls, values: np.ndarray, n_frequent: int) -> "WindowModel":
+        model, at = cls.start(n_frequent), 0
         for f in fields(cls):
             like = getattr(model, f.name)
             setattr(model, f.name, values[at:at + like.size].reshape(like.shape).astype(like.dtype))
@@ -130,6 +133,7 @@ class WordCounts:
     times: np.ndarray
     frequent: np.ndarray  # those with an output of their own, sorted
     totals: np.ndarray  # per output
+    n_words: int
 
     def prior(self) -> np.ndarray:
         """Log shares of the choices within each class and each group."""
@@ -181,18 +185,21 @@ class Trainer:
             self.model.choose(np.concatenate(hidden), output, prior, self.within_squares)
 
 
-def masked_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, window of context words and 64-bit hash, for every word of a column of texts."""
+def masked_words(column: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, window of surrounding words and 64-bit hash, for every word of a column of texts."""
     data, offsets = text_bytes(column)
     starts, ends, rows = words(data, offsets)
     hashes = RunHashes(ASCII_LOWER[data])(starts, ends)
     word = hashes.view(np.int64)
-    seen = np.append((hashes >> np.uint64(40)) % np.uint64(CONTEXT_WORDS), CONTEXT_WORDS).astype(np.int64)
+    outside = len(frequent) + SHARED_PLACES
+    own, place = find_words(frequent, word)
+    shared = ((hashes >> np.uint64(40)) % np.uint64(SHARED_PLACES)).astype(np.int64) + len(frequent)
+    seen = np.append(np.where(own, place, shared), outside)
     at = np.arange(len(word))[:, None] + _SIDES
     inside = (at >= 0) & (at < len(word))
     at[~inside] = len(word)
     inside &= np.append(rows, -1)[at] == rows[:, None]
-    return rows, np.where(inside, seen[at], CONTEXT_WORDS), word
+    return rows, np.where(inside, seen[at], outside), word
 
 
 def find_words(known: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -229,7 +236,7 @@ def count_words(documents: DataFrame) -> WordCounts:
     totals = np.tile([0.0, 1.0], half)
     totals[shared["k"].to_numpy(np.int64) * 2 + 1] += shared["n"].to_numpy(np.float64)
     totals[word_output(word[own], word[own])] = times[own] + 1
-    return WordCounts(table, word, times, word[own], totals)
+    return WordCounts(table, word, times, word[own], totals, int(total))
 
 
 def _add_up(parts: DataFrame, *keys: str) -> DataFrame:
@@ -255,9 +262,9 @@ def train_network(documents: DataFrame, counts: WordCounts) -> WindowModel:
     def learn(batches):
         frequent, prior = shared.value
         part = TaskContext.get().partitionId()
-        trainer, rng, n = Trainer(WindowModel.start()), np.random.default_rng(part), 0
+        trainer, rng, n = Trainer(WindowModel.start(len(frequent))), np.random.default_rng(part), 0
         for block in text_blocks(batches):
-            _, context, word = masked_words(block.column("text"))
+            _, context, word = masked_words(block.column("text"), frequent)
             n += len(word)
             order = rng.permutation(len(word))
             trainer.learn(context[order], word_output(word, frequent)[order], prior)
@@ -270,13 +277,17 @@ def train_network(documents: DataFrame, counts: WordCounts) -> WindowModel:
              "part": pa.array([part % SPREAD] * len(chunks), pa.int32()),
              "weights": pa.array(chunks, pa.list_(pa.float64()))})
 
-    parts = documents.select(F.col("text").cast("string")).mapInArrow(
+    groups = min(counts.n_words // GROUP_WORDS + 1, MAX_GROUPS)
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = rows.withColumn("place", F.xxhash64("doc_id", "text"))
+    dealt = rows.repartitionById(groups, F.pmod("place", F.lit(groups)).cast("int")).sortWithinPartitions("place", "doc_id")
+    parts = dealt.select("text").mapInArrow(
         learn, "chunk int, part int, weights array<double>")
     total = _add_up(_add_up(parts, "chunk", "part"), "chunk").toPandas().sort_values("chunk")
     if not len(total):
-        return WindowModel.start()
+        return WindowModel.start(len(counts.frequent))
     values = np.concatenate(list(total["weights"]))
-    return WindowModel.from_flat(values[:-1] / values[-1])
+    return WindowModel.from_flat(values[:-1] / values[-1], len(counts.frequent))
 
 
 def train_model(documents: DataFrame) -> LikelihoodModel:
@@ -299,7 +310,7 @@ def score_documents(documents: DataFrame, model: LikelihoodModel) -> DataFrame:
         network, common, log_times, frequent, log_totals, prior = shared.value
         first = TaskContext.get().partitionId() << 40
         for block in text_blocks(batches):
-            rows, context, word = masked_words(block.column("text"))
+            rows, context, word = masked_words(block.column("text"), frequent)
             output = word_output(word, frequent)
             chance = network.log_probability(context, output, prior) - log_totals[output]
             known, at = find_words(common, word)

@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cinerank.llm import (decontamination, line_dedup, near_duplicates, packing, pseudo_likelihood, quality_trees,
                           repeated_passages, token_files, toxicity, url_filter)
@@ -312,10 +313,10 @@ def test_likelihood_counts_every_word_by_itself(spark, monkeypatch):
     counts = pseudo_likelihood.count_words(spark.createDataFrame(rows, SCHEMA))
     assert Counter(r.n for r in counts.table.collect()) == {1: 99_999, 2: 1, 5000: 1}
     assert counts.times.tolist() == [5000] and counts.totals.sum() == 105_001 + 100_001 + pseudo_likelihood.OUTPUTS // 2
-    model = pseudo_likelihood.LikelihoodModel(pseudo_likelihood.WindowModel.start(), counts)
+    model = pseudo_likelihood.LikelihoodModel(pseudo_likelihood.WindowModel.start(len(counts.frequent)), counts)
     tried = [(0, "often", "s", 0), (1, "w7", "s", 0), (2, "w8", "s", 0), (3, "unmet", "s", 0), (3, "w8 w7 w8", "s", 0)]
     scores = pseudo_likelihood.score_documents(spark.createDataFrame(tried, SCHEMA), model).collect()
-    _, _, word = pseudo_likelihood.masked_words(pa.array([t[1] for t in tried]))
+    _, _, word = pseudo_likelihood.masked_words(pa.array([t[1] for t in tried]), counts.frequent)
     kind = pseudo_likelihood.word_output(word, counts.frequent) // 1024
     share = np.log(np.array([5001, 3, 2, 1, 2, 3, 2]) / counts.totals.reshape(32, -1).sum(1)[kind] / 32)
     want = [*share[:4], share[4:].sum()]
@@ -327,9 +328,20 @@ def test_surroundings_choose_between_words_of_one_class(spark):
     lines = [f"before{i} word{i} after{i}" for i in range(80)]
     rows = [(i, " ".join(rng.sample(lines, 80) * 3), "s", 0) for i in range(800)]
     model = pseudo_likelihood.train_model(spark.createDataFrame(rows, SCHEMA).coalesce(1))
-    _, context, word = pseudo_likelihood.masked_words(pa.array(lines))
+    _, context, word = pseudo_likelihood.masked_words(pa.array(lines), model.counts.frequent)
     context, output = context[1::3], pseudo_likelihood.word_output(word[1::3], model.counts.frequent)
     pairs = [(i, j) for i in range(80) for j in range(80) if i != j and output[i] // 1024 == output[j] // 1024]
     fitting, other = np.array(pairs).T
     chance = [model.network.log_probability(context[fitting], output[k], model.counts.prior()) for k in (fitting, other)]
     assert len(pairs) > 50 and (chance[0] > chance[1] + 0.5).mean() > 0.9
+
+
+def test_likelihood_does_not_depend_on_partitions(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "GROUP_WORDS", 10_000)
+    rng = random.Random(21)
+    rows = [(i, prose(rng, rng.randint(0, 300)), "s", 0) for i in range(300)] + [(None, None, "s", 0), (7, "a b", "s", 0)] * 2
+    table = spark.createDataFrame(rows, SCHEMA)
+    one, eight = ({(r.doc_id, r.n_words): r.log_likelihood
+                   for r in pseudo_likelihood.score_documents(t, pseudo_likelihood.train_model(t)).collect()}
+                  for t in (table.coalesce(1), table.orderBy(F.rand(5)).repartition(8)))
+    assert len(one) > 290 and one == pytest.approx(eight, rel=1e-5)

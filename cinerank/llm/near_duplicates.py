@@ -272,7 +272,7 @@ def text_classes(members: DataFrame, units: DataFrame, similarity: float = SIMIL
             texts = opened.drop("bucket", "class", "is_hub").distinct()
             members = stored(rare_unit_buckets(texts, units, similarity).join(texts, "text_key").select(*members.columns),
                              "bucket-members")
-            hubs_wanted = 1
+            hubs_wanted = 16
             continue
         hubs = opened.where("is_hub").toDF(*(f"hub_{c}" for c in opened.columns))
         meet = (F.col("bucket") == F.col("hub_bucket")) & (F.col("class") != F.col("hub_class"))

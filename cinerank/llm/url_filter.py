@@ -125,7 +125,8 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str,
         "verdict", F.coalesce("__match.verdict", learned)).drop("__match")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every URL of ``pages``."""
-    judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), example_urls(spark))
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Judge every URL of ``pages``, as learned from ``labelled`` (``host, path, label``) or the example URLs."""
+    labelled = example_urls(spark) if labelled is None else labelled
+    judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), labelled)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")

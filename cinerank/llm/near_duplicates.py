@@ -13,10 +13,10 @@ is at least 0.8.
    sixteen times the hubs, until every pair of texts in different classes has been
    compared or ruled out by a bitmap of each text.  A huge group of near copies thus
    costs a few comparisons a text.
-4. Buckets still open after two passes are crowds of texts that look alike, such as
-   pages of one template.  Their texts move to new buckets, one for each of a text's
-   rarest shingles: similar texts always share one, pages that have only their
-   template in common do not.
+4. Where the next pass would cost more than sorting all shingles of the texts left,
+   these are crowds that look alike, such as pages of one template.  They move to new
+   buckets, one for each of a text's rarest shingles: similar texts always share one,
+   pages that have only their template in common do not.
 
 Comparisons are exact: both multisets are intersected.
 """
@@ -39,7 +39,8 @@ BANDS, BAND_ROWS = 24, 4
 REGISTERS = BANDS * BAND_ROWS
 BIT_WORDS = 16
 ROUNDING = 1e-6
-BAND_PASSES = 2
+#: Comparing two bitmaps takes about this much less time than sorting one shingle into buckets.
+PAIRS_PER_UNIT = 10
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -251,7 +252,7 @@ def text_classes(members: DataFrame, units: DataFrame, similarity: float = SIMIL
     """
     classes = stored(members.select("text_key", F.col("text_key").alias("class")).distinct(), "text-classes")
     members = members.join(units.drop("units"), "text_key")
-    hubs_wanted, passes = 1, 0
+    hubs_wanted, regrouped = 1, False
     while True:
         placed = members.join(classes, "text_key")
         sizes = placed.groupBy("bucket", "class").agg(
@@ -265,10 +266,13 @@ def text_classes(members: DataFrame, units: DataFrame, similarity: float = SIMIL
             (F.col("class") != F.col("main")) & (F.col("n_others") * draw < wanted))
         opened = stored(placed.join(buckets, "bucket").select(*members.columns, "class", is_hub.alias("is_hub")),
                         "open-buckets")
-        if opened.isEmpty():
+        work = opened.groupBy("bucket").agg(
+            (F.count("*") * F.count_if("is_hub")).alias("pairs"), F.sum("size").alias("units")).agg(
+            F.sum("pairs").alias("pairs"), F.sum("units").alias("units")).first()
+        if work.pairs is None:
             return classes
-        passes += 1
-        if passes == BAND_PASSES + 1:
+        if not regrouped and work.pairs > PAIRS_PER_UNIT * work.units:
+            regrouped = True
             texts = opened.drop("bucket", "class", "is_hub").distinct()
             members = stored(rare_unit_buckets(texts, units, similarity).join(texts, "text_key").select(*members.columns),
                              "bucket-members")

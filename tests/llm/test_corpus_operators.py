@@ -122,7 +122,9 @@ def test_near_duplicate_classes_match_brute_force(docs, empty, texts):
     assert near_duplicates.duplicate_classes(empty).count() == 0
 
 
-def test_copies_are_found_among_pages_of_one_template(spark):
+@pytest.mark.parametrize("pairs_per_unit", [0, near_duplicates.PAIRS_PER_UNIT])  # 0: always by the rarest shingles
+def test_copies_are_found_among_pages_of_one_template(spark, monkeypatch, pairs_per_unit):
+    monkeypatch.setattr(near_duplicates, "PAIRS_PER_UNIT", pairs_per_unit)
     rng = random.Random(12)
     menu = prose(rng, 160)
     own = [prose(rng, rng.randint(25, 60)) for _ in range(1500)]
@@ -278,6 +280,18 @@ def test_toxic_documents_go_and_others_keep_their_columns(spark, docs, empty):
     assert 100 < len(toxic) < 140 and toxicity.drop_toxic(empty, model).count() == 0
 
 
+def test_url_verdicts_follow_the_callers_own_labels(spark, tmp_path):
+    rows = [(1, "http://red-barn.example.net/a"), (2, "http://blue-lake.example.net/a")]
+    spark.createDataFrame(rows, "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    for blocked, allowed, want in (("red", "blue", {1: "block", 2: "allow"}), ("blue", "red", {1: "allow", 2: "block"})):
+        # made-up labels: one colour of site is to be blocked
+        labelled = spark.createDataFrame([(f"{word}-{thing}.example.com", "/", label) for word, label in
+                                          ((blocked, 1), (allowed, 0)) for thing in ("hill", "door", "car", "tree")],
+                                         "host string, path string, label int")
+        got = url_filter.url_verdicts(spark, str(tmp_path), labelled).collect()
+        assert {r.page_id: r.verdict for r in got} == want
+
+
 def test_odd_url_rows_each_get_a_verdict(spark):
     schema = "page_id long, url string, host string, verdict string"  # the last two clash with result columns
     rows = [(1, "http://a.org/", "h", "v"), (1, "http://a.org/", "h", "v"), (2, None, None, None), (3, "http://b.net/" + "x" * 9000, "h", "v")]

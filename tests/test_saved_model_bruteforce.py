@@ -117,3 +117,17 @@ def test_contributions_match_numpy_and_add_up(spark, sf001):
         inverse = np.linalg.inv(v.T @ v + 0.1 * len(used) * np.eye(v.shape[1]))
         want = sum(items[r.item_id] @ inverse @ items[i] * s for i, s in used if i == r.because_item_id)
         assert abs(r.contribution - want) < 1e-9 and recs[r.user_id, r.item_id].position == r.position
+
+
+def test_varied_lists_from_the_best_items_equal_those_from_all():
+    import pandas as pd
+    from cinerank.operators import recommend as rec
+    rng = np.random.default_rng(4)
+    vectors = rng.integers(-3, 4, size=(400, 3)).astype(float)
+    items = pd.DataFrame({"item_id": np.arange(400), "features": list(vectors)})
+    people = np.vstack([rng.integers(-3, 4, size=(60, 3)), np.zeros((1, 3))]).astype(float)
+    users = pd.DataFrame({"user_id": np.arange(61), "features": list(people), "rated": [list(range(u * 6)) for u in range(61)]})
+    order = lambda rows: rows.sort_values(["user_id", "position"]).reset_index(drop=True)
+    for limit in (0.6, 0.9, 1.0):
+        near, every = (order(rec._varied_block(8, limit, n)(users, items)) for n in (40, 400))
+        pd.testing.assert_frame_equal(near, every)

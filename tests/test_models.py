@@ -180,3 +180,22 @@ def test_deliveries_are_scored_before_they_are_learned(spark, sf0001, tmp_path):
     total = lambda name: sum(r.n_scored * r[name] ** 2 for r in log)
     assert total("rmse") < total("mean_rmse")
     assert len(sinks.committed_versions(spark, f"{tmp_path}/vectors")) == len(log) + 1
+
+
+def test_shuffle_files_do_not_pile_up_over_fits(spark, tmp_path):
+    import time
+    rows = spark.createDataFrame([(u, i, 1 + (u * i) % 5) for u in range(40) for i in range(12)], "user_id long, item_id long, rating int")
+    rows.write.parquet(str(tmp_path / "r"))
+
+    def shuffles() -> int:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        names = [files.apply(i).getName().split("_") for i in range(files.size())]
+        return len({name[1] for name in names if name[0] == "shuffle"})
+
+    left = []
+    for _ in range(4):
+        model, _ = als.train_als(spark.read.parquet(str(tmp_path / "r")), 2)
+        time.sleep(1)  # Spark removes files a moment later
+        left.append(shuffles())
+    assert left[3] <= left[1] + 2
+    assert (model.users.count(), model.items.count()) == (40, 12)

@@ -351,3 +351,23 @@ def test_later_delivery_keeps_earlier_one(spark, tmp_path):
             f"{data}/rating_dump_lines.parquet")
         merged = upsert_dump_ratings(spark, data, out)
     assert sorted((r.user_id, r.rating) for r in merged.collect()) == [(5, 4), (6, 3)]
+
+
+def test_history_of_merges_equals_merging_step_by_step(spark):
+    """Made-up ratings: repeated pairs, missing dates, and deliveries that are newer, equal, older or empty."""
+    table = spark.sql("""SELECT * FROM VALUES (1L, 1L, 3, DATE'2005-01-02', TIMESTAMP'2006-01-01'), (1L, 1L, 4, DATE'2005-01-02', TIMESTAMP'2006-01-02'),
+        (1L, 2L, 5, NULL, TIMESTAMP'2006-01-01'), (2L, 1L, 2, DATE'2005-03-01', TIMESTAMP'2006-01-01'),
+        (2L, 2L, 2, DATE'2005-03-01', TIMESTAMP'2006-01-01') AS t(user_id, item_id, rating, rated_on, loaded_at)""")
+    lines = spark.sql("""SELECT * FROM VALUES ('a', 2L, 1L, 1L, 5, DATE'2005-01-02'), ('a', 3L, 1L, 2L, 1, DATE'2001-01-01'),
+        ('a', 4L, 9L, 9L, 1, DATE'2005-01-01'), ('a', 5L, 9L, 9L, 2, DATE'2005-01-01'), ('c', 1L, 2L, 1L, 1, DATE'2005-02-01'),
+        ('c', 2L, 9L, 9L, 3, DATE'2004-01-01'), ('c', 3L, 1L, 1L, 1, DATE'2005-01-03'), ('d', 1L, 9L, 9L, 4, DATE'2005-06-01')
+        AS t(file_name, line_no, user_id, item_id, rating, rated_on)""")
+    history = deliveries.rating_history(table, lines.withColumn("step", F.col("file_name"))).cache()
+    rows = lambda df: sorted(map(repr, df.collect()))
+    current = merge_latest(table, lines.limit(0))
+    assert rows(deliveries.ratings_after(history, None)) == rows(current)
+    for name in "abcd":
+        current = merge_latest(current, lines.where(F.col("file_name") == name))
+        assert rows(deliveries.ratings_after(history, name)) == rows(current)
+    assert {(r.step, r.user_id, r.item_id): r.n_rows for r in history.where("step is not null").collect()} == {
+        ("a", 1, 1): 1, ("a", 1, 2): 1, ("a", 9, 9): 2, ("c", 2, 1): 1, ("c", 9, 9): 1, ("c", 1, 1): 1, ("d", 9, 9): 1}

@@ -13,24 +13,14 @@ from pyspark.sql import functions as F
 from cinerank.functions.expressions import SPLIT_SEED, sample_bucket, split_bucket
 
 
-def _bounds(weights: tuple[int, ...]) -> list[int]:
-    out, acc = [], 0
-    for w in weights:
-        acc += w
-        out.append(acc)
-    return out
-
-
 def split_column(weights: tuple[int, ...], names: tuple[str, ...], seed: int = SPLIT_SEED):
     """Column naming the part of each row; bucket = md5 hash mod sum(weights)."""
     if len(weights) != len(names):
         raise ValueError("one name per weight")
     bucket = split_bucket("user_id", "item_id", seed=seed, buckets=sum(weights))
-    expr = None
-    for upper, name in zip(_bounds(weights), names):
-        expr = (F.when(bucket < upper, F.lit(name)) if expr is None
-                else expr.when(bucket < upper, F.lit(name)))
-    return expr
+    # A list of names by bucket needs the hash once a row; a chain of conditions would hash again for each.
+    by_bucket = [F.lit(name) for weight, name in zip(weights, names) for _ in range(weight)]
+    return F.get(F.array(*by_bucket), bucket)
 
 
 def split_three_way(ratings: DataFrame, weights: tuple[int, int, int] = (6, 2, 2),

@@ -371,3 +371,7 @@ def test_history_of_merges_equals_merging_step_by_step(spark):
         assert rows(deliveries.ratings_after(history, name)) == rows(current)
     assert {(r.step, r.user_id, r.item_id): r.n_rows for r in history.where("step is not null").collect()} == {
         ("a", 1, 1): 1, ("a", 1, 2): 1, ("a", 9, 9): 2, ("c", 2, 1): 1, ("c", 9, 9): 1, ("c", 1, 1): 1, ("d", 9, 9): 1}
+
+
+def test_finding_the_part_of_a_rating_hashes_it_once(spark):
+    assert str(splits.split_column((6, 2, 2), ("train", "validation", "test"))).count("md5(") == 1

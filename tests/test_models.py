@@ -199,3 +199,19 @@ def test_shuffle_files_do_not_pile_up_over_fits(spark, tmp_path):
         left.append(shuffles())
     assert left[3] <= left[1] + 2
     assert (model.users.count(), model.items.count()) == (40, 12)
+
+
+def test_fit_hands_on_one_row_a_title_however_many_subscribers(spark, monkeypatch):
+    far = 2**40  # ids need not fit in 32 bits
+    rows = spark.range(6000).select((F.col("id") % 2000 + far).alias("user_id"), (F.col("id") % 7 + far).alias("item_id"),
+                                    (1 + F.col("id") % 5).alias("rating"))
+    lists = als.rating_lists(rows)
+    batch = lists.users.select("items", "stars").toArrow().combine_chunks().to_batches()
+    vectors = np.random.default_rng(1).random((7, 3))
+    whole, = als._item_sums(vectors, 0.1)(batch)
+    monkeypatch.setattr(als, "RATINGS_AT_ONCE", 50)
+    pieces, = als._item_sums(vectors, 0.1)(batch)
+    assert whole.num_rows == pieces.num_rows == 7 and whole["n"].to_pylist() == pieces["n"].to_pylist()
+    assert np.allclose(np.array(whole["sums"].to_pylist()), np.array(pieces["sums"].to_pylist()))
+    model, _ = als.train_als(rows, 3)
+    assert (model.users.count(), model.items.count()) == (2000, 7)

@@ -32,7 +32,11 @@ def baseline_offsets(train: DataFrame, damping: float = 5.0) -> DataFrame:
     if titles.empty:
         return spark.createDataFrame([], schema)
     ids, counts = titles["item_id"].to_numpy(np.int64), titles["n"].to_numpy(float)
-    pairs = train.groupBy("user_id", "item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
+    # Dealt out by subscriber once, into as many parts as are set: Spark would merge them into few, which keep
+    # some cores idle in every step.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = train.select("user_id", "item_id", "rating").repartition(parts, "user_id").groupBy(
+        "user_id", "item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
     users = pairs.groupBy("user_id").agg(
         F.sum("n").alias("n"), F.sum("stars").alias("stars"), F.collect_list("item_id").alias("items"),
         F.collect_list(F.col("n").cast("double")).alias("times")).persist(StorageLevel.MEMORY_AND_DISK)

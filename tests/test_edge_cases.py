@@ -228,6 +228,16 @@ def test_top_k_breaks_ties_on_item_id(spark):
     assert got == [(2, 1), (1, 2)]
 
 
+def test_few_scores_are_ordered_to_find_the_best():
+    scores = np.random.default_rng(3).integers(-400, 400, (40, 2011)) / 16.0
+    scores[0], scores[1, 7:] = -np.inf, -np.inf
+    rows, cols = rec._leading(scores, 5)
+    found = {(int(r), int(c)) for r, c in zip(rows, cols)}
+    kth = np.sort(scores, axis=1)[:, -5]
+    assert found >= {(r, c) for r, c in np.argwhere((scores >= kth[:, None]) & np.isfinite(scores)).tolist()}
+    assert len(found) == len(rows) < 40 * 50
+
+
 def test_blocked_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     n_u, n_i, k = 23, 37, 5

@@ -215,3 +215,20 @@ def test_fit_hands_on_one_row_a_title_however_many_subscribers(spark, monkeypatc
     assert np.allclose(np.array(whole["sums"].to_pylist()), np.array(pieces["sums"].to_pylist()))
     model, _ = als.train_als(rows, 3)
     assert (model.users.count(), model.items.count()) == (2000, 7)
+
+
+@pytest.mark.parametrize("precision, close", [(np.float32, 1e-4), (np.float64, 1e-10)])
+def test_many_small_equations_are_solved_in_their_own_precision(precision, close):
+    rng = np.random.default_rng(7)
+    n = rng.integers(1, 40, 5000)
+    vectors, row = np.abs(rng.normal(size=(50, 12))).astype(precision), rng.integers(0, 50, n.sum())
+    equations = als._equations(vectors, row, rng.integers(1, 6, n.sum()).astype(np.float32), n)
+    found = als._solved(equations, n, 0.1)
+    exact = equations.astype(float)
+    want = np.linalg.solve(exact[:, :12, :12] + (0.1 * n)[:, None, None] * np.eye(12), exact[:, :12, 12:])[:, :, 0]
+    assert found.dtype == precision and np.abs(found - want).max() < close
+
+
+def test_equations_without_a_single_solution_fail():
+    with pytest.raises(np.linalg.LinAlgError):
+        als._solved(np.zeros((1, 5, 5)), np.ones(1), 0.0)
